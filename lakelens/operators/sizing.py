@@ -2,7 +2,10 @@
 
 A dictionary or catalog side is broadcast after a cheap aggregate shows that
 its rows and bytes are under a bound; otherwise it is left to a shuffle join
-(with adaptive execution splitting skewed partitions).
+(with adaptive execution splitting skewed partitions). A frame derived from
+a measured dictionary (its grams, its pieces) is bounded by a known multiple
+of the dictionary's bytes, so it is judged from that measurement instead of
+being measured again. Measurements are remembered per plan.
 """
 
 from __future__ import annotations
@@ -13,20 +16,34 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_measured: dict[tuple[int, str], tuple[int, int]] = {}
+
 
 def measure(df: DataFrame, width: Column | None = None) -> tuple[int, int]:
     """Rows and approximate bytes of ``df``; ``width`` gives one row's size."""
     width = width if width is not None else F.lit(64)
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
-    return int(row["n"]), int(row["b"])
+    key = (df.semanticHash(), str(width))
+    if key not in _measured:
+        row = df.agg(F.count(F.lit(1)).alias("n"),
+                     F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+        _measured[key] = (int(row["n"]), int(row["b"]))
+    return _measured[key]
+
+
+def is_small(df: DataFrame, width: Column | None = None, growth: int = 1,
+             max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df``, and anything ``growth`` times its size, fits the bounds."""
+    rows, size = measure(df, width)
+    return rows * growth <= max_rows and size * growth <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, width: Column | None = None,
                        max_rows: int = MAX_BROADCAST_ROWS,
                        max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when its measured size is under the bounds, else ``df``."""
-    rows, size = measure(df, width)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, width, 1, max_rows, max_bytes) else df
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when a bound on it was already proven."""
+    return F.broadcast(df) if small else df

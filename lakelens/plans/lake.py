@@ -176,3 +176,71 @@ def approx_frequent_values(spark: SparkSession, root: str) -> DataFrame:
     from lakelens.operators.sketches import heavy_values
     datasets, lines = _lake(spark, root)
     return heavy_values(L.lake_cells(datasets, lines))
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare against it.
+_CELLS_SQL = """
+WITH ds AS (
+  SELECT dataset_id, string_split(header, chr(9)) AS h
+  FROM lake_datasets WHERE suffix(file_path, '.gz')),
+cols AS (
+  SELECT dataset_id, h, unnest(generate_series(1, len(h))) AS column_pos FROM ds),
+cells AS (
+  SELECT c.dataset_id, l.line_no, CAST(c.column_pos AS INTEGER) AS column_pos,
+         c.h[c.column_pos] AS column_name,
+         NULLIF(string_split(l.line, chr(9))[c.column_pos], '') AS value
+  FROM lake_lines l JOIN cols c ON l.dataset_id = c.dataset_id)
+"""
+
+LAKE_CATALOG_SQL = """
+SELECT split_part(string_split(file_path, '/')[-1], '.', 1) AS dataset,
+       file_path AS path, size_bytes
+FROM lake_datasets WHERE suffix(file_path, '.gz')
+"""
+
+DATASET_ROW_COUNTS_SQL = """
+SELECT d.dataset_id, CAST(count(l.line_no) AS BIGINT) AS n_rows,
+       CAST(len(string_split(any_value(d.header), chr(9))) AS INTEGER) AS n_columns
+FROM lake_datasets d LEFT JOIN lake_lines l ON l.dataset_id = d.dataset_id
+WHERE suffix(d.file_path, '.gz')
+GROUP BY d.dataset_id
+"""
+
+COLUMN_COMPLETENESS_SQL = _CELLS_SQL + """
+, heads AS (SELECT dataset_id, CAST(column_pos AS INTEGER) AS column_pos,
+                   h[column_pos] AS column_name FROM cols)
+SELECT h.dataset_id, h.column_pos, h.column_name,
+       CAST(count(c.value) AS BIGINT) AS n_non_empty,
+       CAST(count(c.line_no) - count(c.value) AS BIGINT) AS n_empty
+FROM heads h LEFT JOIN cells c
+  ON c.dataset_id = h.dataset_id AND c.column_pos = h.column_pos
+GROUP BY h.dataset_id, h.column_pos, h.column_name
+"""
+
+FREQUENT_VALUES_SQL = _CELLS_SQL + """
+, freq AS (
+  SELECT dataset_id, column_pos, value, count(*) AS n
+  FROM cells WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, column_pos
+                               ORDER BY n DESC, value COLLATE "C" ASC) AS rank
+  FROM freq)
+SELECT dataset_id, column_pos, CAST(rank AS INTEGER) AS rank, value, CAST(n AS BIGINT) AS n
+FROM ranked WHERE rank <= 5
+"""
+
+RAGGED_LINES_SQL = """
+WITH ds AS (
+  SELECT dataset_id, len(string_split(header, chr(9))) AS nh
+  FROM lake_datasets WHERE suffix(file_path, '.gz')),
+m AS (
+  SELECT d.dataset_id, len(string_split(l.line, chr(9))) AS nf, d.nh
+  FROM ds d JOIN lake_lines l ON l.dataset_id = d.dataset_id)
+SELECT d.dataset_id,
+       CAST(count(m.nf) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE m.nf < m.nh) AS BIGINT) AS n_short,
+       CAST(count(*) FILTER (WHERE m.nf > m.nh) AS BIGINT) AS n_long,
+       CAST(count(*) FILTER (WHERE m.nf = m.nh) AS BIGINT) AS n_ok
+FROM ds d LEFT JOIN m ON m.dataset_id = d.dataset_id
+GROUP BY d.dataset_id
+"""
