@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 # Plain forms that stand for a missing value.
 MISSING_TOKENS = ["", "null", "-"]
 
+# Whitespace as ``str.isspace`` sees it: the Unicode White_Space characters
+# (no-break space included) and the four ASCII separator controls.
+WHITESPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+
 # ``and`` as a whole word: no letter, digit or underscore touching it.
 _AND_WORD = r"(?<![\p{L}\p{N}_])and(?![\p{L}\p{N}_])"
 
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing whitespace (tabs and newlines included)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
 def plain_form(value: Column) -> Column:
@@ -55,4 +59,4 @@ def is_missing(value: Column) -> Column:
 
 def tokens(col: Column) -> Column:
     """Non-empty pieces of a string between runs of whitespace."""
-    return F.filter(F.split(col, r"\s+", -1), lambda t: t != "")
+    return F.filter(F.split(col, f"{WHITESPACE}+", -1), lambda t: t != "")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whitespace that is stripped around numbers.
-_WS = r"\s"
+# Whitespace that is stripped around numbers (as ``str.isspace`` sees it).
+_WS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 # An integer: optional sign and 1 to 38 ASCII digits, with outer whitespace.
 INTEGER_PATTERN = rf"^{_WS}*([+-]?[0-9]{{1,38}}){_WS}*$"
@@ -30,7 +30,7 @@ DATE_LAYOUTS = ["Y-m-d", "d.m.Y", "Ym", "d-m-Y", "m-d-Y", "m/d/Y", "d/m/Y", "d m
 DEFAULT_YEAR = 1900
 
 # Values that can be dates: digit fields joined by separators, or a digit run.
-_DATE_SHAPE = r"^[0-9]+(([-./]|\s+)[0-9]+){0,2}$"
+_DATE_SHAPE = rf"^[0-9]+(([-./]|{_WS}+)[0-9]+){{0,2}}$"
 
 # Widths a field may have: a four-digit year, one- or two-digit month and day.
 _WIDTHS = {"Y": (4,), "m": (1, 2), "d": (1, 2)}
@@ -97,7 +97,7 @@ def with_date_candidate(df: DataFrame, value_col: str, out_col: str,
     # so broadcasting it is bounded by the layout list, not by the data.
     shapes = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
     value = F.col(value_col)
-    sig = F.regexp_replace(F.regexp_replace(value, "[0-9]", "d"), r"\s+", " ")
+    sig = F.regexp_replace(F.regexp_replace(value, "[0-9]", "d"), f"{_WS}+", " ")
     staged = (df.select("*", F.when(value.rlike(_DATE_SHAPE), sig).alias("_vsig"))
               .join(shapes, F.col("_vsig") == F.col("_sig"), "left"))
     run_together = F.array(F.substring(value, 1, 4), F.substring(value, 5, 2))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.forms import is_missing, plain_form
 
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 15
 
 
 def training_rows(extracts: DataFrame) -> DataFrame:
@@ -45,24 +45,28 @@ def build_pipeline() -> Pipeline:
     tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=HASH_FEATURES)
     tf_grams = HashingTF(inputCol="trigrams", outputCol="f_grams", numFeatures=HASH_FEATURES)
     features = VectorAssembler(inputCols=["f_words", "f_grams"], outputCol="features")
-    index = StringIndexer(inputCol="semantic_type", outputCol="label", handleInvalid="skip")
     nb = NaiveBayes(modelType="multinomial", weightCol="w", smoothing=1.0)
-    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_grams, features, index, nb])
+    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_grams, features, nb])
 
 
 def _prepared(rows: DataFrame) -> DataFrame:
     return rows.withColumn("padded", F.concat(F.lit(" "), F.col("text"), F.lit(" ")))
 
 
-def fit(examples: DataFrame) -> PipelineModel:
-    """Fit the pipeline on ``(text, w, semantic_type)`` rows."""
-    return build_pipeline().fit(_prepared(examples))
+def fit(examples: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Fit the pipeline on ``(text, w, semantic_type)`` rows; return it and its labels.
+
+    Labels are indexed before the pipeline, so predicting needs no label column.
+    """
+    indexer = StringIndexer(inputCol="semantic_type", outputCol="label").fit(examples)
+    model = build_pipeline().fit(_prepared(indexer.transform(examples)))
+    return model, list(indexer.labelsArray[0])
 
 
-def predict_files(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_files(fitted: tuple[PipelineModel, list[str]], rows: DataFrame) -> DataFrame:
     """``(extract_file, predicted_type)`` from per-value probabilities summed per file."""
+    model, labels = fitted
     scored = model.transform(_prepared(rows))
-    labels = model.stages[-2].labelsArray[0]
     probs = scored.select("extract_file", F.log1p("w").alias("vote"),
                           F.posexplode(vector_to_array("probability")).alias("k", "p"))
     sums = probs.groupBy("extract_file", "k").agg(F.sum(F.col("p") * F.col("vote")).alias("s"))
@@ -101,6 +105,9 @@ def learn_and_predict(extracts: DataFrame, labels: DataFrame, model_path: str |
     accuracy = (stats["ok"] or 0) / stats["n"] if stats["n"] else float("nan")
     model = fit(examples)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model[0].write().overwrite().save(model_path + "/pipeline")
+        examples.sparkSession.createDataFrame([(i, x) for i, x in enumerate(model[1])],
+                                              "label int, semantic_type string").write.mode(
+            "overwrite").parquet(model_path + "/labels")
     unlabelled = rows.join(labels.select("extract_file").distinct(), "extract_file", "left_anti")
     return predict_files(model, unlabelled), accuracy, graded

@@ -118,7 +118,8 @@ def distinct_counts(columns: DataFrame, typed: DataFrame) -> DataFrame:
                  .when(F.col("data_type") == "Real",
                        (F.col("real_value") + F.lit(0.0)).cast("string"))
                  .otherwise(F.col("value")))
-    per_key = (typed.select(*COLUMN_KEY, "data_type", canonical.alias("canonical"))
+    per_key = (typed.where(F.col("value").isNotNull())
+               .select(*COLUMN_KEY, "data_type", canonical.alias("canonical"))
                .distinct())
     counts = per_key.groupBy(*COLUMN_KEY).agg(F.count(F.lit(1)).alias("n_distinct"))
     return (columns.select(*COLUMN_KEY).join(counts, COLUMN_KEY, "left")
@@ -193,15 +194,25 @@ PROFILE_COLUMNS = [
     "date_min_value", "date_max_value", "date_min", "date_max", "is_key_candidate"]
 
 
+TYPED_COLUMNS = COLUMN_KEY + ["value", "n", "data_type", "date_value", "int_value",
+                              "real_value"]
+
+
 def column_profiles(columns: DataFrame, freq: DataFrame, row_counts: DataFrame,
-                    k: int = 5) -> DataFrame:
+                    k: int = 5, materialize=None) -> DataFrame:
     """One flat profile row per header column (see ``PROFILE_COLUMNS``).
 
     ``columns`` lists the header columns, ``freq`` the value frequencies with
-    null rows, ``row_counts`` the lines per dataset. All per-column pieces
-    are small and are joined on ``(dataset_id, column_pos)``.
+    null rows, ``row_counts`` the lines per dataset. The frequencies are typed
+    once (null rows kept, untyped) and, when ``materialize`` is given (for
+    example a reliable checkpoint), written once and read by every statistic
+    instead of being recomputed per branch. All per-column pieces are small
+    and are joined on ``(dataset_id, column_pos)``.
     """
-    typed = typed_frequencies(freq)
+    typed = with_cell_types(freq, "value").select(*TYPED_COLUMNS)
+    if materialize is not None:
+        typed = materialize(typed)
+    freq = typed
     complete = column_completeness(columns, freq)
     nd = distinct_counts(columns, typed)
     keys = key_candidates(columns, row_counts, nd).select(*COLUMN_KEY, F.lit(True).alias("_key"))

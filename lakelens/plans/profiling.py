@@ -27,7 +27,7 @@ from pyspark.sql.types import StructField, StructType, LongType, StringType, Tim
 
 from lakelens.operators import profile as P
 from lakelens.operators.sizing import broadcast_when
-from lakelens.session import fresh_work_path
+from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources import lake as L
 from lakelens.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def profile_tables(datasets: DataFrame, lines: DataFrame) -> DataFrame:
     columns = L.header_columns(datasets)
     freq = P.value_frequencies(L.lake_cells(datasets, lines))
     counts = L.dataset_row_counts(datasets, lines)
-    return P.column_profiles(columns, freq, counts)
+    return P.column_profiles(columns, freq, counts, materialize=cut_lineage)
 
 
 def profile_documents(profiles: DataFrame, started_at: str) -> DataFrame:
@@ -238,7 +238,8 @@ def profile_table(df: DataFrame, dataset_id: str) -> DataFrame:
     freq = P.value_frequencies(cells)
     counts = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(dataset_id).alias("dataset_id"), "n_rows")
-    return P.column_profiles(columns, freq, counts).select(*P.PROFILE_COLUMNS)
+    return P.column_profiles(columns, freq, counts, materialize=cut_lineage).select(
+        *P.PROFILE_COLUMNS)
 
 
 def profile_service_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -238,25 +238,30 @@ def semantic_label_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the word-list jobs; the tests compare against it.
-_CLEAN = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+
+def _clean(col: str) -> str:
+    return f"lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
 
 LOAD_VOCABULARY_SQL = f"""
-SELECT DISTINCT semantic_type, {_CLEAN.format(c='term')} AS term FROM vocab_terms
-WHERE term IS NOT NULL AND {_CLEAN.format(c='term')} <> ''
+SELECT DISTINCT semantic_type, {_clean('term')} AS term FROM vocab_terms
+WHERE term IS NOT NULL AND {_clean('term')} <> ''
 """
 
 LOAD_GAZETTEER_SQL = f"""
-SELECT DISTINCT {_CLEAN.format(c='city')} AS term FROM city_gazetteer
-WHERE state_short = 'NY' AND city IS NOT NULL AND {_CLEAN.format(c='city')} <> ''
+SELECT DISTINCT {_clean('city')} AS term FROM city_gazetteer
+WHERE state_short = 'NY' AND city IS NOT NULL AND {_clean('city')} <> ''
 """
 
 LOAD_NAME_LIST_SQL = f"""
-SELECT DISTINCT {_CLEAN.format(c='name')} AS term FROM name_list
-WHERE name IS NOT NULL AND {_CLEAN.format(c='name')} <> ''
+SELECT DISTINCT {_clean('name')} AS term FROM name_list
+WHERE name IS NOT NULL AND {_clean('name')} <> ''
 """
 
 MISSING_VALUES_SQL = f"""
 SELECT DISTINCT value,
-       value IS NULL OR {_CLEAN.format(c='value')} IN ('', 'null', '-') AS is_missing
+       value IS NULL OR {_clean('value')} IN ('', 'null', '-') AS is_missing
 FROM column_extracts
 """

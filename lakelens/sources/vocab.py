@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelens.functions.forms import strip
+
 # Home state whose places make up the city dictionary.
 HOME_STATE = "NY"
 
 
 def clean_term(col: Column) -> Column:
     """Strip outer whitespace and lowercase; empty results become null."""
-    stripped = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    stripped = F.lower(strip(col))
     return F.when(stripped != "", stripped)
 
 

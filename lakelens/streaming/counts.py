@@ -57,8 +57,22 @@ def complaint_counts(raw_stream: DataFrame) -> DataFrame:
         "borough", "season", "complaint_type", F.col("ct").cast("bigint").alias("ct"))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Read parquet files under ``path`` as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+    """Read a parquet table as a stream, a few files per micro-batch.
+
+    ``path`` is a folder of parquet files, or a single parquet file, which is
+    then watched inside its folder by name.
+    """
+    reader = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
