@@ -15,6 +15,7 @@ from lakelens.operators import matching as M
 from lakelens.operators import semantic as SEM
 from lakelens.sources import extracts as X
 from lakelens.sources import vocab as V
+from lakelens.session import cut_lineage
 from lakelens.sources.tables import read_table
 
 
@@ -147,8 +148,13 @@ detect_street = _detector("detect_street")
 
 
 def classify_values(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct extract value with one real-world type label (``other`` if none)."""
-    return SEM.classify_values(_values(spark, root), _vocab(spark, root),
+    """Every distinct extract value with one real-world type label (``other`` if none).
+
+    The distinct values and their forms are checkpointed once; every rule
+    reads them from there.
+    """
+    values = cut_lineage(_values(spark, root))
+    return SEM.classify_values(values, _vocab(spark, root),
                                load_name_list(spark, root), load_gazetteer(spark, root))
 
 
