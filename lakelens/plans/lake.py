@@ -146,9 +146,16 @@ def key_candidates(spark: SparkSession, root: str) -> DataFrame:
     return P.key_candidates(columns, L.dataset_row_counts(datasets, lines), nd)
 
 
-def ragged_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per dataset, lines with fewer or more fields than the header."""
-    summary, _ = L.ragged_line_report(*_lake(spark, root))
+def ragged_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per dataset, lines with fewer or more fields than the header.
+
+    The offending lines (dataset, line number, field counts) are written as
+    parquet to ``out`` for review; by default a new folder inside the
+    session's checkpoint folder.
+    """
+    from lakelens.session import fresh_work_path
+    summary, offenders = L.ragged_line_report(*_lake(spark, root))
+    offenders.write.mode("overwrite").parquet(out or fresh_work_path(spark, "ragged-lines"))
     return summary
 
 

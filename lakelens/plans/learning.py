@@ -18,9 +18,12 @@ def learn_semantic_type(spark: SparkSession, root: str, out: str | None = None)
     session's checkpoint folder), with the held-out accuracy beside it.
     """
     out = out or fresh_work_path(spark, "semantic-model")
+    from lakelens.plans.semantic import classify_values
+    from lakelens.session import cut_lineage
+    rule_labels = cut_lineage(classify_values(spark, root))
     preds, accuracy, _ = learn_and_predict(read_table(spark, root, "column_extracts"),
                                            read_table(spark, root, "extract_labels"),
-                                           os.path.join(out, "model"))
+                                           os.path.join(out, "model"), rule_labels)
     spark.createDataFrame([(float(accuracy),)], "held_out_accuracy double").write.mode(
         "overwrite").json(os.path.join(out, "accuracy"))
     return preds

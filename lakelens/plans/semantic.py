@@ -15,7 +15,7 @@ from lakelens.operators import matching as M
 from lakelens.operators import semantic as SEM
 from lakelens.sources import extracts as X
 from lakelens.sources import vocab as V
-from lakelens.session import cut_lineage
+from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources.tables import read_table
 
 
@@ -164,14 +164,20 @@ def semantic_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return SEM.semantic_type_counts(rows, classify_values(spark, root), ["extract_file"])
 
 
-def semantic_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per listed extract, in manifest order, the values and cells of each type."""
+def semantic_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per listed extract, in manifest order, the values and cells of each type.
+
+    The reports are also written as one JSON document to ``out`` (by default
+    a new folder inside the session's checkpoint folder).
+    """
     rows = extract_frequencies(spark, root)
     counts = SEM.semantic_type_counts(
         rows, classify_values(spark, root),
         ["manifest_pos", "extract_file", "dataset_id", "column_name"])
-    return SEM.semantic_reports(counts, ["manifest_pos", "extract_file", "dataset_id",
-                                         "column_name"])
+    reports = cut_lineage(SEM.semantic_reports(
+        counts, ["manifest_pos", "extract_file", "dataset_id", "column_name"]))
+    SEM.write_semantic_document(reports, out or fresh_work_path(spark, "semantic-profile"))
+    return reports
 
 
 def semantic_profile_lake_columns(spark: SparkSession, root: str) -> DataFrame:
