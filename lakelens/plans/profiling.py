@@ -155,7 +155,9 @@ def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
          .parquet(os.path.join(store, "profiles")))
         written = (spark.read.parquet(os.path.join(store, "profiles"))
                    .join(ids, "dataset_id", "left_semi"))
-        (profile_documents(written, started_text).coalesce(1)
+        # The documents are grouped by dataset, so each dataset's document is
+        # written by one task into its own partition folder.
+        (profile_documents(written, started_text)
          .write.mode("overwrite").partitionBy("dataset_id")
          .json(os.path.join(store, "documents")))
         finished = dt.datetime.now().replace(microsecond=0)

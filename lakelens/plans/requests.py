@@ -17,8 +17,13 @@ def parse_service_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requests_in_boroughs(spark: SparkSession, root: str) -> DataFrame:
-    """Complaints of the five boroughs, matched exactly as written."""
-    return S.filter_by_area(parse_service_requests(spark, root))
+    """Complaints of the five boroughs, matched exactly as written.
+
+    The word ``null`` is not a borough, so the borough test runs on the raw
+    column, where it reaches the parquet scan as a pushed filter.
+    """
+    raw = S.filter_by_area(read_table(spark, root, "service_requests"))
+    return parse(raw)
 
 
 def request_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -167,8 +167,9 @@ def semantic_type_counts(spark: SparkSession, root: str) -> DataFrame:
 def semantic_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per listed extract, in manifest order, the values and cells of each type.
 
-    The reports are also written as one JSON document to ``out`` (by default
-    a new folder inside the session's checkpoint folder).
+    The reports are also written as JSON lines, one per column in manifest
+    order, to ``out`` (by default a new folder inside the session's
+    checkpoint folder).
     """
     rows = extract_frequencies(spark, root)
     counts = SEM.semantic_type_counts(
