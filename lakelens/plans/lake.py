@@ -251,3 +251,42 @@ SELECT d.dataset_id,
 FROM ds d LEFT JOIN m ON m.dataset_id = d.dataset_id
 GROUP BY d.dataset_id
 """
+
+# Whitespace as the cell parsers see it (Unicode White_Space and \x1c-\x1f).
+_SQL_WS = (r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}"
+           r"\x{3000}\x{1c}-\x{1f}]")
+
+DETECT_INTEGERS_SQL = _CELLS_SQL + f"""
+SELECT DISTINCT value,
+       CAST(regexp_extract(value, '^{_SQL_WS}*([+-]?[0-9]{{1,38}}){_SQL_WS}*$', 1)
+            AS DECIMAL(38,0)) AS int_value
+FROM cells
+WHERE value IS NOT NULL
+  AND regexp_matches(value, '^{_SQL_WS}*([+-]?[0-9]{{1,38}}){_SQL_WS}*$')
+"""
+
+DETECT_REALS_SQL = _CELLS_SQL + f"""
+, reals AS (
+  SELECT DISTINCT value,
+         TRY_CAST(regexp_extract(value,
+           '^{_SQL_WS}*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?){_SQL_WS}*$', 1)
+           AS DOUBLE) AS real_value
+  FROM cells
+  WHERE value IS NOT NULL AND regexp_matches(value,
+    '^{_SQL_WS}*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?){_SQL_WS}*$'))
+SELECT value, real_value FROM reals WHERE isfinite(real_value)
+"""
+
+HEADER_KEYS_SQL = """
+WITH ds AS (
+  SELECT dataset_id, string_split(header, chr(9)) AS h
+  FROM lake_datasets WHERE suffix(file_path, '.gz')),
+cols AS (
+  SELECT dataset_id, CAST(unnest(generate_series(1, len(h))) AS INTEGER) AS column_pos, h
+  FROM ds)
+SELECT dataset_id, column_pos, h[column_pos] AS column_name,
+       lower(array_to_string(list_filter(
+         string_split(regexp_replace(h[column_pos], '^""" + _SQL_WS + "+|" + _SQL_WS + """+$', '', 'g'), '_'),
+         lambda t: NOT regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?')), '')) AS header_key
+FROM cols
+"""

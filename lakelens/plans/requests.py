@@ -99,13 +99,15 @@ def requests_by_year_desc(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above; the tests compare against it.
+_TIME_SQL = """CASE WHEN regexp_full_match({c},
+                   '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
+              THEN try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') END"""
+
 _PARSED_SQL = """
 WITH parsed AS (
   SELECT unique_key, NULLIF(complaint_type, 'null') AS complaint_type,
          NULLIF(borough, 'null') AS borough,
-         CASE WHEN regexp_full_match(created_date,
-                   '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
-              THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') END AS created_at
+         """ + _TIME_SQL.format(c="created_date") + """ AS created_at
   FROM service_requests),
 cal AS (
   SELECT *, CAST(year(created_at) AS INTEGER) AS year,
@@ -143,3 +145,40 @@ SELECT borough, year,
        complaint_type, CAST(ct AS BIGINT) AS ct
 FROM counts
 """
+
+PARSE_SERVICE_REQUESTS_SQL = """
+SELECT unique_key,
+       """ + _TIME_SQL.format(c="NULLIF(created_date, 'null')") + """ AS created_at,
+       """ + _TIME_SQL.format(c="NULLIF(closed_date, 'null')") + """ AS closed_at,
+       NULLIF(agency, 'null') AS agency, NULLIF(complaint_type, 'null') AS complaint_type,
+       NULLIF(descriptor, 'null') AS descriptor, NULLIF(location_type, 'null') AS location_type,
+       NULLIF(incident_zip, 'null') AS incident_zip,
+       NULLIF(incident_address, 'null') AS incident_address,
+       NULLIF(street_name, 'null') AS street_name, NULLIF(city, 'null') AS city,
+       NULLIF(borough, 'null') AS borough, latitude, longitude, NULLIF(status, 'null') AS status
+FROM service_requests
+"""
+
+REQUEST_CALENDAR_SQL = _PARSED_SQL + """
+SELECT unique_key, complaint_type, created_at, borough, year, month FROM cal
+"""
+
+SEASONAL_COMPLAINT_REPORT_SQL = _PARSED_SQL + """
+, slices AS (
+  SELECT borough, 'all' AS season, complaint_type FROM boro
+  UNION ALL
+  SELECT borough, season, complaint_type FROM boro WHERE season IS NOT NULL),
+counts AS (
+  SELECT borough, season, complaint_type, count(complaint_type) AS ct
+  FROM slices GROUP BY ALL)
+SELECT borough, season,
+       CAST(row_number() OVER (PARTITION BY borough, season
+            ORDER BY ct DESC, complaint_type COLLATE "C" ASC NULLS LAST) AS INTEGER) AS rank,
+       complaint_type, CAST(ct AS BIGINT) AS ct
+FROM counts
+"""
+
+COMPLAINT_TOP5_PER_BOROUGH_SQL = """
+SELECT borough, rank, complaint_type, ct FROM (""" + SEASONAL_COMPLAINT_REPORT_SQL + """)
+WHERE season = 'all' AND rank <= 5
+"""

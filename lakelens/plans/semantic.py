@@ -278,3 +278,46 @@ SELECT DISTINCT value,
        value IS NULL OR {_clean('value')} IN ('', 'null', '-') AS is_missing
 FROM column_extracts
 """
+
+_VALUES_SQL = f"""
+WITH vals AS (
+  SELECT DISTINCT value, {_clean('value')} AS plain FROM column_extracts
+  WHERE value IS NOT NULL),
+vocab AS (
+  SELECT DISTINCT semantic_type, {_clean('term')} AS term FROM vocab_terms
+  WHERE term IS NOT NULL AND {_clean('term')} <> '')
+"""
+
+MATCH_EXACT_SQL = _VALUES_SQL + """
+SELECT DISTINCT v.value, d.semantic_type FROM vals v JOIN vocab d ON v.plain = d.term
+"""
+
+
+def _exact_detector_sql(list_name: str) -> str:
+    return _VALUES_SQL + f"""
+SELECT DISTINCT v.value FROM vals v JOIN vocab d ON v.plain = d.term
+WHERE d.semantic_type = '{list_name}'
+"""
+
+
+DETECT_BOROUGH_SQL = _exact_detector_sql("borough")
+DETECT_AREA_OF_STUDY_SQL = _exact_detector_sql("area_of_study")
+DETECT_CITY_AGENCY_SQL = _exact_detector_sql("city_agency")
+
+DETECT_ZIP_SQL = _VALUES_SQL + """
+SELECT value FROM vals
+WHERE length(plain) IN (5, 9) AND regexp_full_match(plain, '[+-]?[0-9]{1,38}')
+"""
+
+DETECT_PHONE_SQL = _VALUES_SQL + r"""
+SELECT value FROM vals
+WHERE regexp_matches(plain, '^\(?[0-9]{3}\)?[-. ]?[0-9]{3}[-. ]?[0-9]{4}')
+"""
+
+DETECT_COLLEGE_SQL = _VALUES_SQL + """
+, forms AS (
+  SELECT value, replace(replace(plain, ',', ' '), '&', '') AS c FROM vals
+  WHERE plain NOT IN ('', 'null', '-'))
+SELECT value FROM forms
+WHERE contains(c, 'university') OR (contains(c, 'college') AND NOT contains(c, 'school'))
+"""
