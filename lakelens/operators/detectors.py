@@ -56,11 +56,6 @@ def value_forms(values: DataFrame, value_col: str = "value") -> DataFrame:
                     is_missing(v).alias("is_missing")))
 
 
-def is_missing_col(value):
-    """True for values that count as missing (null, blank, ``null`` or ``-``)."""
-    return is_missing(value)
-
-
 def _present(values: DataFrame) -> DataFrame:
     return values.where(F.col("value").isNotNull() & ~F.col("is_missing"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.functions.forms import is_missing
 from lakelens.operators import detectors as D
 from lakelens.operators import matching as M
 from lakelens.operators import semantic as SEM
@@ -211,7 +212,7 @@ def unlabelled_value_review(spark: SparkSession, root: str, k: int = 10) -> Data
     rows = read_table(spark, root, "column_extracts")
     labels = classify_values(spark, root)
     other = (rows.join(labels, "value")
-             .where((F.col("label") == SEM.OTHER) & ~D.is_missing_col(F.col("value")))
+             .where((F.col("label") == SEM.OTHER) & ~is_missing(F.col("value")))
              .select("extract_file", "value",
                      F.coalesce(F.col("declared_count").cast("bigint"), F.lit(1)).alias("n")))
     per_value = other.groupBy("extract_file", "value").agg(F.sum("n").alias("n"))

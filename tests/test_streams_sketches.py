@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakelens.operators import profile as P
 from lakelens.plans import lake, requests, streams
 
 
