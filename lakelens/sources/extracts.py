@@ -42,3 +42,33 @@ def extract_frequencies(manifest: DataFrame, extracts: DataFrame) -> tuple[DataF
     missing = listed.join(present, "extract_file", "left_anti").select("manifest_pos",
                                                                         "extract_file")
     return rows, missing
+
+
+def _numbered_lines(spark, path: str) -> DataFrame:
+    """Lines of a text file with line numbers that increase in file order.
+
+    A small file is one split, so its numbers run 1, 2, 3, ...
+    """
+    raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("seq"), "value")
+    first = raw.agg(F.min("seq").alias("first_seq")).first()["first_seq"] or 0
+    return raw.select((F.col("seq") - F.lit(first) + 1).cast("bigint").alias("line_no"),
+                      F.col("value").alias("entry"))
+
+
+def read_manifest(spark, path: str) -> DataFrame:
+    """A manifest file (one extract file name per line) as ``(line_no, entry)``."""
+    return _numbered_lines(spark, path)
+
+
+def read_extract_folder(spark, folder: str, glob: str = "*.txt.gz") -> DataFrame:
+    """Headerless ``value<TAB>count`` extract files as ``(extract_file, value, declared_count)``.
+
+    One read covers every file; the file name comes from the file metadata.
+    Quotes have no meaning, and an empty field is null.
+    """
+    return (spark.read.schema("value string, declared_count int")
+            .option("sep", "\t").option("quote", "").option("escape", "")
+            .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+            .csv(folder)
+            .select(F.col("_metadata.file_name").alias("extract_file"), "value",
+                    "declared_count"))

@@ -48,3 +48,19 @@ def load_name_list(names: DataFrame) -> DataFrame:
 def terms_of(vocabulary: DataFrame, semantic_type: str) -> DataFrame:
     """The ``term`` column of one list of a cleaned vocabulary."""
     return vocabulary.where(F.col("semantic_type") == semantic_type).select("term")
+
+
+def read_gazetteer_file(spark, path: str) -> DataFrame:
+    """A pipe-separated place file with a header as the gazetteer columns.
+
+    The header names ``City`` and ``State short`` (any case and spacing) are
+    mapped to ``city`` and ``state_short``; other columns are kept renamed
+    the same way (lowercase, spaces to ``_``).
+    """
+    raw = spark.read.option("sep", "|").option("header", "true").csv(path)
+    return raw.toDF(*[c.strip().lower().replace(" ", "_") for c in raw.columns])
+
+
+def read_name_file(spark, path: str) -> DataFrame:
+    """A headerless one-column file of given names as ``(name)``."""
+    return spark.read.schema("name string").option("quote", "").csv(path)
