@@ -64,8 +64,9 @@ def _not_null(values: DataFrame) -> DataFrame:
     return values.where(F.col("value").isNotNull())
 
 
-def _fuzzy(values: DataFrame, terms: DataFrame, form: str, threshold: int) -> DataFrame:
-    pairs = M.fuzzy_pairs(values, terms, threshold, form)
+def _fuzzy(values: DataFrame, terms: DataFrame, form: str, threshold: int,
+           info: M.DictionaryInfo | None = None) -> DataFrame:
+    pairs = M.fuzzy_pairs(values, terms, threshold, form, info=info)
     best = M.best_term(pairs, [form])
     return values.join(best, form).select("value", "term", "score")
 
@@ -82,69 +83,81 @@ def detect_city(values: DataFrame, cities: DataFrame) -> DataFrame:
 
 def detect_color(values: DataFrame, vocab: DataFrame) -> DataFrame:
     """Plain form scores above 90 against the colour list."""
-    return _fuzzy(_present(values), terms_of(vocab, "color"), "plain", FUZZY_THRESHOLD)
+    return _fuzzy(_present(values), terms_of(vocab, "color"), "plain", FUZZY_THRESHOLD,
+                  M.dictionary_info(vocab))
 
 
 def detect_vehicle_type(values: DataFrame, vocab: DataFrame) -> DataFrame:
     """Plain form scores above 90 against the vehicle list."""
-    return _fuzzy(_present(values), terms_of(vocab, "vehicle_type"), "plain", FUZZY_THRESHOLD)
+    return _fuzzy(_present(values), terms_of(vocab, "vehicle_type"), "plain", FUZZY_THRESHOLD,
+                  M.dictionary_info(vocab))
 
 
 def detect_car_make(values: DataFrame, vocab: DataFrame) -> DataFrame:
     """Short plain forms (5 characters at most) scoring above 70 against make codes."""
     short = _present(values).where(F.length("plain") <= CAR_MAKE_MAX_LENGTH)
-    return _fuzzy(short, terms_of(vocab, "car_make"), "plain", CAR_MAKE_THRESHOLD)
+    return _fuzzy(short, terms_of(vocab, "car_make"), "plain", CAR_MAKE_THRESHOLD,
+                  M.dictionary_info(vocab))
 
 
-def _containing(values: DataFrame, terms: DataFrame, form: str = "plain") -> DataFrame:
-    pairs = M.containing_pairs(values, terms, form)
+def _containing(values: DataFrame, terms: DataFrame, form: str = "plain",
+                info: M.DictionaryInfo | None = None) -> DataFrame:
+    pairs = M.containing_pairs(values, terms, form, info=info)
     best = M.best_term(pairs, [form], score=None)
     return values.join(best, form).select("value", "term")
 
 
 def detect_school_name(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "school_keyword")).select("value")
+    return _containing(_present(values), terms_of(vocab, "school_keyword"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_park(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "park_keyword")).select("value")
+    return _containing(_present(values), terms_of(vocab, "park_keyword"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_subject(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "subject")).select("value")
+    return _containing(_present(values), terms_of(vocab, "subject"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_school_level(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "school_level")).select("value")
+    return _containing(_present(values), terms_of(vocab, "school_level"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_building_class(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "building_class")).select("value")
+    return _containing(_present(values), terms_of(vocab, "building_class"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_location_type(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _containing(_present(values), terms_of(vocab, "location_type")).select("value")
+    return _containing(_present(values), terms_of(vocab, "location_type"),
+                       info=M.dictionary_info(vocab)).select("value")
 
 
 def detect_neighborhood(values: DataFrame, vocab: DataFrame) -> DataFrame:
     """Plain form contains a neighbourhood name; ``term`` is the least such name."""
-    return _containing(_present(values), terms_of(vocab, "neighborhood"))
+    return _containing(_present(values), terms_of(vocab, "neighborhood"),
+                       info=M.dictionary_info(vocab))
 
 
-def _exact(values: DataFrame, terms: DataFrame) -> DataFrame:
-    return M.match_exact(values, terms, "plain").select("value").distinct()
+def _exact(values: DataFrame, terms: DataFrame, info: M.DictionaryInfo | None = None
+           ) -> DataFrame:
+    return M.match_exact(values, terms, "plain", info=info).select("value").distinct()
 
 
 def detect_borough(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _exact(_not_null(values), terms_of(vocab, "borough"))
+    return _exact(_not_null(values), terms_of(vocab, "borough"), M.dictionary_info(vocab))
 
 
 def detect_area_of_study(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _exact(_not_null(values), terms_of(vocab, "area_of_study"))
+    return _exact(_not_null(values), terms_of(vocab, "area_of_study"), M.dictionary_info(vocab))
 
 
 def detect_city_agency(values: DataFrame, vocab: DataFrame) -> DataFrame:
-    return _exact(_not_null(values), terms_of(vocab, "city_agency"))
+    return _exact(_not_null(values), terms_of(vocab, "city_agency"), M.dictionary_info(vocab))
 
 
 def detect_website(values: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -152,8 +165,8 @@ def detect_website(values: DataFrame, vocab: DataFrame) -> DataFrame:
     pieces = (_present(values)
               .select("value", F.explode(F.array_distinct(F.split("plain", "[./]", -1)))
                       .alias("piece")))
-    return M.match_exact(pieces, terms_of(vocab, "website_marker"), "piece").select(
-        "value").distinct()
+    return M.match_exact(pieces, terms_of(vocab, "website_marker"), "piece",
+                         info=M.dictionary_info(vocab)).select("value").distinct()
 
 
 def lat_lon_rule(plain: Column) -> Column:
@@ -212,8 +225,10 @@ def _business_by_words(values: DataFrame, vocab: DataFrame) -> DataFrame:
     with_tokens = values.select("value", "business",
                                 F.explode(F.array_distinct(F.split("business", " ", -1)))
                                 .alias("tok"))
-    words = M.match_exact(with_tokens, terms_of(vocab, "business_word"), "tok").select("value")
-    stems = M.containing_pairs(with_tokens, terms_of(vocab, "business_stem"), "tok")
+    info = M.dictionary_info(vocab)
+    words = M.match_exact(with_tokens, terms_of(vocab, "business_word"), "tok",
+                          info=info).select("value")
+    stems = M.containing_pairs(with_tokens, terms_of(vocab, "business_stem"), "tok", info=info)
     by_stem = with_tokens.join(stems.select("tok").distinct(), "tok").select("value")
     return words.unionByName(by_stem).distinct()
 
@@ -233,7 +248,8 @@ def street_word_tokens(tokens_df: DataFrame, vocab: DataFrame, tok: str = "tok")
     """
     suffixes = terms_of(vocab, "street_suffix")
     toks = tokens_df.select(F.col(tok).alias("tok")).where(F.col("tok").isNotNull()).distinct()
-    inside = M.containing_pairs(toks, suffixes, "tok").select("tok")
+    inside = M.containing_pairs(toks, suffixes, "tok",
+                                info=M.dictionary_info(vocab)).select("tok")
     n = F.length("term")
     subs = (suffixes.select("term", F.explode(F.sequence(F.lit(1), n)).alias("i"))
             .select("term", "i", F.explode(F.sequence(F.lit(1), n - F.col("i") + 1)).alias("len"))

@@ -21,46 +21,69 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.forms import tokens
 from lakelens.functions.similarity import max_edits, partial_score
-from lakelens.operators.sizing import broadcast_when, is_small
+from lakelens.operators.sizing import broadcast_when, is_small_counts
 
 # Length of the grams pieces are joined on (shorter pieces join on themselves).
 GRAM = 3
 
 
-_lengths_seen: dict[int, list[int]] = {}
+DictionaryInfo = tuple[bool, list[int]]
+_info_seen: dict[int, DictionaryInfo] = {}
 
 
-def dictionary_is_small(terms: DataFrame) -> bool:
-    """Whether the dictionary and every frame derived from it may be broadcast.
+def dictionary_info(terms: DataFrame) -> DictionaryInfo:
+    """``(small, gram_lengths)`` of a dictionary, from one aggregate, remembered per plan.
 
-    The width bound covers the largest derived frame: up to ``GRAM`` grams
-    (or one piece) per character of a term, each row carrying the term.
+    ``small``: the dictionary and every frame derived from it (up to ``GRAM``
+    grams or one piece per character of a term, each row carrying the term)
+    may be broadcast. ``gram_lengths``: the lengths of the first grams of
+    its pieces, ``min(GRAM, length)`` over the terms.
     """
-    n = F.length("term")
-    return is_small(terms, F.coalesce(n * (n + 48) * GRAM, F.lit(0)) + 64)
+    key = terms.semanticHash()
+    if key not in _info_seen:
+        n = F.length("term")
+        row = terms.agg(F.count(F.lit(1)).alias("rows"),
+                        F.sum(F.coalesce(n * (n + 48) * GRAM, F.lit(0)) + 64).alias("bytes"),
+                        F.collect_set(F.least(n, F.lit(GRAM))).alias("lens")).first()
+        small = is_small_counts(row["rows"] or 0, row["bytes"] or 0)
+        _info_seen[key] = (small, sorted(x for x in row["lens"] if x and x > 0))
+    return _info_seen[key]
 
 
-def _term_side(terms: DataFrame, groups: list[str]) -> DataFrame:
-    return broadcast_when(terms.select(*groups, "term").distinct(), dictionary_is_small(terms))
+def combine_info(*infos: DictionaryInfo) -> DictionaryInfo:
+    """Info of a dictionary made of the given ones: small if all are, all their lengths."""
+    lengths = sorted({x for _, lens in infos for x in lens})
+    return all(small for small, _ in infos), lengths
+
+
+def _term_side(terms: DataFrame, groups: list[str], info: DictionaryInfo | None) -> DataFrame:
+    small = (info or dictionary_info(terms))[0]
+    return broadcast_when(terms.select(*groups, "term").distinct(), small)
 
 
 def match_exact(values: DataFrame, terms: DataFrame, form: str = "plain",
-                groups: list[str] | None = None) -> DataFrame:
-    """Rows of ``values`` whose ``form`` equals a term, with the term's groups."""
+                groups: list[str] | None = None, info: DictionaryInfo | None = None
+                ) -> DataFrame:
+    """Rows of ``values`` whose ``form`` equals a term, with the term's groups.
+
+    ``info`` (from ``dictionary_info`` of the source dictionary) spares
+    measuring a dictionary derived from it.
+    """
     groups = groups or []
-    dic = _term_side(terms, groups)
+    dic = _term_side(terms, groups, info)
     return values.join(dic, F.col(form) == F.col("term")).drop("term")
 
 
 def match_token(values: DataFrame, terms: DataFrame, form: str = "plain",
-                groups: list[str] | None = None) -> DataFrame:
+                groups: list[str] | None = None, info: DictionaryInfo | None = None
+                ) -> DataFrame:
     """Rows of ``values`` with a whitespace-separated token equal to a term.
 
     Tokens are exploded and deduplicated per value before a broadcast
     equi-join; one row per value and group.
     """
     groups = groups or []
-    dic = _term_side(terms, groups)
+    dic = _term_side(terms, groups, info)
     keyed = values.select("*", F.explode(F.array_distinct(tokens(F.col(form)))).alias("_tok"))
     hits = keyed.join(dic, F.col("_tok") == F.col("term"))
     return hits.drop("_tok", "term").distinct()
@@ -93,18 +116,9 @@ def _grams(df: DataFrame, text: str, lengths: list[int], keep: list[str]) -> Dat
     return out.distinct()
 
 
-def _gram_lengths(pieces: DataFrame) -> list[int]:
-    """Gram lengths used by a dictionary's pieces (at most ``GRAM`` small ints)."""
-    key = pieces.semanticHash()
-    if key not in _lengths_seen:
-        _lengths_seen[key] = sorted(
-            r[0] for r in pieces.select(F.length("_gram")).distinct().collect()
-            if r[0] is not None and r[0] > 0)
-    return _lengths_seen[key]
-
-
 def containing_pairs(values: DataFrame, terms: DataFrame, form: str = "plain",
-                     groups: list[str] | None = None) -> DataFrame:
+                     groups: list[str] | None = None, info: DictionaryInfo | None = None
+                     ) -> DataFrame:
     """``(form, *groups, term)`` for every term found inside a value's ``form``.
 
     The term's first gram is equi-joined to the grams of the values, then the
@@ -113,13 +127,13 @@ def containing_pairs(values: DataFrame, terms: DataFrame, form: str = "plain",
     groups = groups or []
     forms = values.select(F.col(form).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     pieces = _pieces(terms.select(*groups, "term").distinct(), "term", F.lit(0), groups)
-    lengths = _gram_lengths(pieces)
+    small, lengths = info or dictionary_info(terms)
     if not lengths:
         return forms.select(F.col("_v").alias(form), *[F.lit(None).cast("string").alias(g)
                                                       for g in groups],
                             F.lit(None).cast("string").alias("term")).limit(0)
     grams = _grams(forms, "_v", lengths, [])
-    pieces = broadcast_when(pieces, dictionary_is_small(terms))
+    pieces = broadcast_when(pieces, small)
     hits = (grams.join(pieces, "_gram")
             .where(F.instr(F.col("_v"), F.col("term")) > 0)
             .select(F.col("_v").alias(form), *groups, "term")
@@ -128,7 +142,8 @@ def containing_pairs(values: DataFrame, terms: DataFrame, form: str = "plain",
 
 
 def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str = "plain",
-                groups: list[str] | None = None) -> DataFrame:
+                groups: list[str] | None = None, info: DictionaryInfo | None = None
+                ) -> DataFrame:
     """``(form, *groups, term, score)`` for every pair scoring above ``threshold``.
 
     Both directions are blocked: a value shorter than (or as long as) a term
@@ -145,7 +160,7 @@ def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str =
     # The dictionary's grams of every length up to GRAM are few, so they are
     # built without first scanning the values for the lengths in use.
     v_pieces = _pieces(forms, "_v", max_edits(F.length("_v"), threshold), [])
-    small = dictionary_is_small(terms)
+    small, lengths = info or dictionary_info(terms)
     t_grams = broadcast_when(_grams(dic, "term", list(range(1, GRAM + 1)), groups), small)
     cands = [(v_pieces.join(t_grams, "_gram")
               .where((F.length("_v") <= F.length("term"))
@@ -153,7 +168,6 @@ def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str =
               .select("_v", *groups, "term"))]
     # Direction 2: the term is the shorter string.
     t_pieces = _pieces(dic, "term", max_edits(F.length("term"), threshold), groups)
-    lengths = _gram_lengths(t_pieces)
     if lengths:
         v_grams = _grams(forms, "_v", lengths, [])
         two = (v_grams.join(broadcast_when(t_pieces, small), "_gram")

@@ -37,6 +37,12 @@ def is_small(df: DataFrame, width: Column | None = None, growth: int = 1,
     return rows * growth <= max_rows and size * growth <= max_bytes
 
 
+def is_small_counts(rows: int, size: int, max_rows: int = MAX_BROADCAST_ROWS,
+                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when measured rows and bytes are under the bounds."""
+    return rows <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, width: Column | None = None,
                        max_rows: int = MAX_BROADCAST_ROWS,
                        max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
