@@ -198,6 +198,58 @@ TYPED_COLUMNS = COLUMN_KEY + ["value", "n", "data_type", "date_value", "int_valu
                               "real_value"]
 
 
+def column_summary(typed: DataFrame) -> DataFrame:
+    """Completeness and the per-type statistics of every column, in two aggregates.
+
+    ``typed`` holds the typed value frequencies with null rows. One
+    aggregate keyed by column computes completeness and, with conditional
+    sums, the count, range and mean of every type and the mean text length;
+    a second pass, joined to the means, sums the squared deviations of
+    Integer and Real cells together. Columns without a cell of a type get
+    nulls for it.
+    """
+    t, n = F.col("data_type"), F.col("n")
+    x_int = F.col("int_value").cast("double")
+    x_real = F.col("real_value")
+
+    def of(kind: str, col: Column) -> Column:
+        return F.when(t == kind, col)
+
+    def count(kind: str) -> Column:
+        return F.sum(of(kind, n))
+
+    first = typed.groupBy(*COLUMN_KEY).agg(
+        F.sum(F.when(F.col("value").isNotNull(), n).otherwise(0)).alias("n_non_empty"),
+        F.sum(F.when(F.col("value").isNull(), n).otherwise(0)).alias("n_empty"),
+        count("Integer").cast("bigint").alias("int_count"),
+        F.min(of("Integer", F.col("int_value"))).alias("int_min"),
+        F.max(of("Integer", F.col("int_value"))).alias("int_max"),
+        (F.sum(of("Integer", x_int * n)) / count("Integer")).alias("int_mean"),
+        count("Real").cast("bigint").alias("real_count"),
+        F.min(of("Real", x_real)).alias("real_min"),
+        F.max(of("Real", x_real)).alias("real_max"),
+        (F.sum(of("Real", x_real * n)) / count("Real")).alias("real_mean"),
+        count("Text").cast("bigint").alias("text_count"),
+        (F.sum(of("Text", F.length("value") * n)) / count("Text")).alias("text_average_length"),
+        count("Date/Time").cast("bigint").alias("date_count"),
+        F.min(of("Date/Time", F.col("value"))).alias("date_min_value"),
+        F.max(of("Date/Time", F.col("value"))).alias("date_max_value"),
+        F.min(of("Date/Time", F.col("date_value"))).alias("date_min"),
+        F.max(of("Date/Time", F.col("date_value"))).alias("date_max"))
+    means = first.select(*COLUMN_KEY, "int_mean", "real_mean").where(
+        F.col("int_mean").isNotNull() | F.col("real_mean").isNotNull())
+    spread = (typed.where(t.isin("Integer", "Real")).join(means, COLUMN_KEY)
+              .groupBy(*COLUMN_KEY)
+              .agg(F.sum(of("Integer", n * F.pow(x_int - F.col("int_mean"), 2))).alias("int_ss"),
+                   F.sum(of("Real", n * F.pow(x_real - F.col("real_mean"), 2))).alias("real_ss")))
+    return (first.join(spread, COLUMN_KEY, "left")
+            .withColumn("int_std_dev",
+                        F.sqrt(F.try_divide(F.col("int_ss"), F.col("int_count") - 1)))
+            .withColumn("real_std_dev",
+                        F.sqrt(F.try_divide(F.col("real_ss"), F.col("real_count") - 1)))
+            .drop("int_ss", "real_ss"))
+
+
 def column_profiles(columns: DataFrame, freq: DataFrame, row_counts: DataFrame,
                     k: int = 5, materialize=None) -> DataFrame:
     """One flat profile row per header column (see ``PROFILE_COLUMNS``).
@@ -206,40 +258,28 @@ def column_profiles(columns: DataFrame, freq: DataFrame, row_counts: DataFrame,
     null rows, ``row_counts`` the lines per dataset. The frequencies are typed
     once (null rows kept, untyped) and, when ``materialize`` is given (for
     example a reliable checkpoint), written once and read by every statistic
-    instead of being recomputed per branch. All per-column pieces are small
-    and are joined on ``(dataset_id, column_pos)``.
+    instead of being recomputed per branch. Completeness and the typed
+    statistics come from ``column_summary``; distinct counts, the three
+    top-k lists and key candidates are separate small aggregates. All
+    per-column pieces are joined on ``(dataset_id, column_pos)``.
     """
     typed = with_cell_types(freq, "value").select(*TYPED_COLUMNS)
     if materialize is not None:
         typed = materialize(typed)
-    freq = typed
-    complete = column_completeness(columns, freq)
+    summary = column_summary(typed)
     nd = distinct_counts(columns, typed)
     keys = key_candidates(columns, row_counts, nd).select(*COLUMN_KEY, F.lit(True).alias("_key"))
-    ints = integer_stats(typed).select(
-        *COLUMN_KEY, F.col("count").alias("int_count"), F.col("min_val").alias("int_min"),
-        F.col("max_val").alias("int_max"), F.col("mean").alias("int_mean"),
-        F.col("std_dev").alias("int_std_dev"))
-    reals = real_stats(typed).select(
-        *COLUMN_KEY, F.col("count").alias("real_count"), F.col("min_val").alias("real_min"),
-        F.col("max_val").alias("real_max"), F.col("mean").alias("real_mean"),
-        F.col("std_dev").alias("real_std_dev"))
-    texts = text_stats(typed).select(
-        *COLUMN_KEY, F.col("count").alias("text_count"),
-        F.col("average_length").alias("text_average_length"))
-    dates = date_range(typed).select(
-        *COLUMN_KEY, F.col("count").alias("date_count"),
-        F.col("min_value").alias("date_min_value"), F.col("max_value").alias("date_max_value"),
-        F.col("min_date").alias("date_min"), F.col("max_date").alias("date_max"))
-    freqs = _ranked_list(frequent_values(freq, k), "frequent_values")
+    freqs = _ranked_list(frequent_values(typed, k), "frequent_values")
     longs = _ranked_list(longest_values(typed, k), "longest_values")
     shorts = _ranked_list(shortest_values(typed, k), "shortest_values")
-    out = complete
-    for part in (nd, freqs, ints, reals, texts, longs, shorts, dates, keys):
+    out = columns.select(*COLUMN_KEY, "column_name")
+    for part in (summary, nd, freqs, longs, shorts, keys):
         out = out.join(part, COLUMN_KEY, "left")
     empty = F.array().cast("array<string>")
     return out.select(
-        "dataset_id", "column_pos", "column_name", "n_non_empty", "n_empty",
+        "dataset_id", "column_pos", "column_name",
+        F.coalesce("n_non_empty", F.lit(0)).cast("bigint").alias("n_non_empty"),
+        F.coalesce("n_empty", F.lit(0)).cast("bigint").alias("n_empty"),
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         F.coalesce("frequent_values", empty).alias("frequent_values"),
         "int_count", "int_min", "int_max", "int_mean", "int_std_dev",

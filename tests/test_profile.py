@@ -100,3 +100,31 @@ def test_profile_dataset_equals_lake_rows(spark, sf001, tmp_path):
     alone = profiling.profile_dataset(spark, datasets, lines, one, str(tmp_path / "one"))
     whole = profiling.profile_tables(datasets, lines).where(F.col("dataset_id") == one)
     assert _rounded(alone.collect()) == _rounded(whole.select(*P.PROFILE_COLUMNS).collect())
+
+
+def test_summary_equals_separate_statistics(spark, sf001):
+    from lakelens.plans import lake
+    from lakelens.sources.tables import read_table
+    datasets = read_table(spark, sf001, "lake_datasets")
+    lines = read_table(spark, sf001, "lake_lines")
+    prof = {(r["dataset_id"], r["column_pos"]): r
+            for r in profiling.profile_tables(datasets, lines).collect()}
+    checks = [(lake.integer_stats, "int"), (lake.real_stats, "real")]
+    for job, prefix in checks:
+        for r in job(spark, sf001).collect():
+            p = prof[(r["dataset_id"], r["column_pos"])]
+            assert p[f"{prefix}_count"] == r["count"]
+            assert p[f"{prefix}_min"] == r["min_val"] and p[f"{prefix}_max"] == r["max_val"]
+            assert p[f"{prefix}_mean"] == pytest.approx(r["mean"])
+            assert (p[f"{prefix}_std_dev"] is None) == (r["std_dev"] is None)
+            if r["std_dev"] is not None:
+                assert p[f"{prefix}_std_dev"] == pytest.approx(r["std_dev"])
+    for r in lake.date_range(spark, sf001).collect():
+        p = prof[(r["dataset_id"], r["column_pos"])]
+        assert (p["date_count"], p["date_min_value"], p["date_max_value"], p["date_min"],
+                p["date_max"]) == (r["count"], r["min_value"], r["max_value"], r["min_date"],
+                                   r["max_date"])
+    for r in lake.text_stats(spark, sf001).collect():
+        p = prof[(r["dataset_id"], r["column_pos"])]
+        assert p["text_count"] == r["count"]
+        assert p["text_average_length"] == pytest.approx(r["average_length"])
