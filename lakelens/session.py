@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Remove checkpoint files once the DataFrames that made them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (such as the keys seen by de-duplication) lives in
+    # RocksDB on local disk of each executor, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

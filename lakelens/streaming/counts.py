@@ -64,7 +64,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int = 64) -> DataFrame:
     """Read a parquet table as a stream, a few files per micro-batch.
 
     ``path`` is a folder of parquet files, or a single parquet file, which is
