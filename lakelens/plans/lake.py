@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.functions.types import integer_value, real_value, with_cell_types
 from lakelens.operators import profile as P
+from lakelens.operators.headers import guess_header_types
+from lakelens.operators.headers import header_keys as keys_of_headers
+from lakelens.operators.sketches import approx_distinct, heavy_values
+from lakelens.session import fresh_work_path
 from lakelens.sources import lake as L
 from lakelens.sources.tables import read_table
 
@@ -68,14 +73,12 @@ def distinct_lake_values(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_types(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct lake cell value with one data type and its parsed value."""
-    from lakelens.functions.types import with_cell_types
     typed = with_cell_types(distinct_lake_values(spark, root), "value")
     return typed.select("value", "data_type", "date_value", "int_value", "real_value")
 
 
 def detect_dates(spark: SparkSession, root: str) -> DataFrame:
     """Lake cell values that are dates in one of the 15 layouts, with the layout used."""
-    from lakelens.functions.types import with_cell_types
     typed = with_cell_types(distinct_lake_values(spark, root), "value")
     return (typed.where(F.col("date_value").isNotNull())
             .select("value", "date_value", F.col("date_layout").alias("layout")))
@@ -83,7 +86,6 @@ def detect_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_integers(spark: SparkSession, root: str) -> DataFrame:
     """Lake cell values that are integers, parsed (dates are not excluded)."""
-    from lakelens.functions.types import integer_value
     vals = distinct_lake_values(spark, root).select(
         "value", integer_value(F.col("value")).alias("int_value"))
     return vals.where(F.col("int_value").isNotNull())
@@ -91,7 +93,6 @@ def detect_integers(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_reals(spark: SparkSession, root: str) -> DataFrame:
     """Lake cell values that are finite decimal numbers, parsed as doubles."""
-    from lakelens.functions.types import real_value
     vals = distinct_lake_values(spark, root).select(
         "value", real_value(F.col("value")).alias("real_value"))
     return vals.where(F.col("real_value").isNotNull())
@@ -153,7 +154,6 @@ def ragged_lines(spark: SparkSession, root: str, out: str | None = None) -> Data
     parquet to ``out`` for review; by default a new folder inside the
     session's checkpoint folder.
     """
-    from lakelens.session import fresh_work_path
     summary, offenders = L.ragged_line_report(*_lake(spark, root))
     offenders.write.mode("overwrite").parquet(out or fresh_work_path(spark, "ragged-lines"))
     return summary
@@ -161,26 +161,23 @@ def ragged_lines(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def header_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every lake column name normalised into a compact matching key."""
-    from lakelens.operators.headers import header_keys as keys
-    return keys(L.header_columns(read_table(spark, root, "lake_datasets")))
+    return keys_of_headers(L.header_columns(read_table(spark, root, "lake_datasets")))
 
 
 def header_type_guess(spark: SparkSession, root: str) -> DataFrame:
     """Each lake column's likely real-world type, guessed from its name alone."""
-    from lakelens.operators.headers import guess_header_types, header_keys as keys
-    return guess_header_types(keys(L.header_columns(read_table(spark, root, "lake_datasets"))))
+    return guess_header_types(
+        keys_of_headers(L.header_columns(read_table(spark, root, "lake_datasets"))))
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct raw values per lake column (bounded relative error)."""
-    from lakelens.operators.sketches import approx_distinct
     datasets, lines = _lake(spark, root)
     return approx_distinct(L.header_columns(datasets), L.lake_cells(datasets, lines))
 
 
 def approx_frequent_values(spark: SparkSession, root: str) -> DataFrame:
     """Heavy values of every lake column with bounded error on membership and counts."""
-    from lakelens.operators.sketches import heavy_values
     datasets, lines = _lake(spark, root)
     return heavy_values(L.lake_cells(datasets, lines))
 

@@ -14,6 +14,8 @@ from lakelens.functions.forms import is_missing
 from lakelens.operators import detectors as D
 from lakelens.operators import matching as M
 from lakelens.operators import semantic as SEM
+from lakelens.operators.profile import top_k, value_frequencies
+from lakelens.sources import lake as L
 from lakelens.sources import extracts as X
 from lakelens.sources import vocab as V
 from lakelens.session import cut_lineage, fresh_work_path
@@ -188,8 +190,6 @@ def semantic_profile_lake_columns(spark: SparkSession, root: str) -> DataFrame:
     The lake's cells are reduced to value frequencies first, so each distinct
     value is labelled once and the labels are joined back by value.
     """
-    from lakelens.operators.profile import value_frequencies
-    from lakelens.sources import lake as L
     datasets = read_table(spark, root, "lake_datasets")
     freq = value_frequencies(L.lake_cells(datasets, read_table(spark, root, "lake_lines")),
                              keep_null=False)
@@ -208,7 +208,6 @@ def unlabelled_value_review(spark: SparkSession, root: str, k: int = 10) -> Data
     Missing values are left out; ties go to the smaller value. The list
     shows which words a dictionary lacks.
     """
-    from lakelens.operators.profile import top_k
     rows = read_table(spark, root, "column_extracts")
     labels = classify_values(spark, root)
     other = (rows.join(labels, "value")
@@ -226,7 +225,6 @@ def semantic_label_evaluation(spark: SparkSession, root: str) -> DataFrame:
     A file's rule-based type is the label, other than ``other``, held by most
     of its rows (ties to the smaller label). Only hand-labelled files count.
     """
-    from lakelens.operators.profile import top_k
     counts = semantic_type_counts(spark, root).where(F.col("semantic_type") != SEM.OTHER)
     predicted = (top_k(counts, [F.col("n_values").desc(), F.col("semantic_type")], 1,
                        ["extract_file"])
