@@ -150,14 +150,14 @@ def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
         ids = broadcast_when(ids, len(batch) <= 1_000_000)
         part_sets = datasets.join(ids, "dataset_id", "left_semi")
         part_lines = lines.join(ids, "dataset_id", "left_semi")
-        profiles = profile_tables(part_sets, part_lines)
+        # One row per column of the batch: checkpointed once, then written as
+        # the flat profiles and as documents without reading the store back.
+        profiles = cut_lineage(profile_tables(part_sets, part_lines))
         (profiles.write.mode("overwrite").partitionBy("dataset_id")
          .parquet(os.path.join(store, "profiles")))
-        written = (spark.read.parquet(os.path.join(store, "profiles"))
-                   .join(ids, "dataset_id", "left_semi"))
         # The documents are grouped by dataset, so each dataset's document is
         # written by one task into its own partition folder.
-        (profile_documents(written, started_text)
+        (profile_documents(profiles, started_text)
          .write.mode("overwrite").partitionBy("dataset_id")
          .json(os.path.join(store, "documents")))
         finished = dt.datetime.now().replace(microsecond=0)
