@@ -23,8 +23,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
+from lakelens.functions.text import float_text
 from lakelens.operators import profile as P
 from lakelens.operators.sizing import broadcast_when
 from lakelens.session import cut_lineage, fresh_work_path
@@ -218,12 +220,18 @@ def table_to_cells(df: DataFrame, dataset_id: str) -> DataFrame:
     """Cells of any table: one row per row and column, the value rendered as text.
 
     Columns keep their schema order as ``column_pos``; a null stays null.
-    Strings are kept as they are, numbers use their plain text.
+    Strings are kept as they are, integers in plain decimal, doubles as
+    their shortest round-trip text (``functions.text.float_text``).
     """
     fields = df.schema.fields
+
+    def text(f):
+        col = F.col(f"`{f.name}`")
+        return float_text(col) if isinstance(f.dataType, DoubleType) else col.cast("string")
+
     cells = F.array(*[
         F.struct(F.lit(i + 1).alias("column_pos"), F.lit(f.name).alias("column_name"),
-                 F.col(f"`{f.name}`").cast("string").alias("value"))
+                 text(f).alias("value"))
         for i, f in enumerate(fields)])
     return (df.select(F.explode(cells).alias("c"))
             .select(F.lit(dataset_id).alias("dataset_id"), "c.column_pos", "c.column_name",
