@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm import near_duplicates, repeated_spans
+from lakelens.llm import bpe, license_scan, near_duplicates, repeated_spans, secret_scan
 from lakelens.sources.tables import read_table
 
 
@@ -21,3 +21,39 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_spans.repeated_span_removal(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Count and locate the credentials in every document."""
+    found = secret_scan.secret_spans(read_table(spark, root, "documents"))
+
+    def marks(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s.kind.isin(*secret_scan.BASE_KINDS))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secret_scan.BASE_KINDS],
+                        F.sha2(marks(base), 256).alias("base_sha256"), marks(F.col("secrets")).alias("spans"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every document with the licences it names or quotes."""
+    found = license_scan.license_matches(read_table(spark, root, "documents"))
+    names = F.transform("phrases", lambda p: p.label)
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.transform("phrases", lambda p: p.start)).alias("first_word"),
+        F.array_max(F.transform("phrases", lambda p: p.start)).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(names)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(names, "notices")), ",").alias("labels"), "score")
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the word-level tokenizer, decode it again, and digest both."""
+    spec = bpe.read_tokenizer()
+    encoded = bpe.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), spec)
+    encoded = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    return bpe.decode_ids(encoded, spec).select("doc_id", "n_tokens", "ids_sha256",
+                                                F.sha2("decoded", 256).alias("decoded_sha256"))
