@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm import bpe, license_scan, near_duplicates, repeated_spans, secret_scan
+from lakelens.llm import (bpe, chat_format, decontamination, license_scan, near_duplicates, quality_rules,
+                          repeated_spans, secret_scan)
 from lakelens.sources.tables import read_table
 
 
@@ -57,3 +58,21 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     encoded = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
     return bpe.decode_ids(encoded, spec).select("doc_id", "n_tokens", "ids_sha256",
                                                 F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Find every benchmark window of 10 words in the documents."""
+    found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document, judge its host, and say which documents to keep."""
+    return quality_rules.quality_verdicts(read_table(spark, root, "documents"))
+
+
+def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Drop chat snapshots that a longer log contains and render the rest."""
+    return chat_format.maximal_conversations(read_table(spark, root, "conversations"))
