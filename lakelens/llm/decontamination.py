@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelens.llm.rows import keyed, same_row, stored
-from lakelens.operators.sizing import MAX_BROADCAST_BYTES
+from lakelens.operators.sizing import MAX_BROADCAST_BYTES, broadcast_if_small
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -45,9 +45,11 @@ def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str
     items = (benchmark.select(benchmark[item_col].alias("item"), words.alias("body")).filter(F.size("body") > 0)
              .distinct())
     terms = stored(items.select("item", "body", F.posexplode("body").alias("place", "term")), "benchmark-terms")
-    counts = (rows.select(F.explode(text_words(F.col("text"))).alias("term"))
-              .join(terms.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+    # The outer form of explode keeps Spark from splitting each text twice to
+    # test for emptiness.
+    counts = (rows.select(F.explode_outer(text_words(F.col("text"))).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+              .join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi"))
     ahead = Window.partitionBy("item", "body").orderBy("place").rowsBetween(0, window - 1)
     rarest = F.min(F.struct("n", "place", "term")).over(ahead)
     # A word that the corpus lacks rules out every window it is in.
@@ -64,6 +66,22 @@ def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str
         F.slice("body", F.col("place") + 2, around).alias("after"))
 
 
+def _postings(rows: DataFrame, anchors: DataFrame, around: int) -> DataFrame:
+    """Places of the looked-up words in the documents, with up to ``around`` words on both sides.
+
+    Words beyond the item's ends are cut off; they are no mismatches.
+    """
+    words = (rows.select("id", "text_key", text_words(F.col("text")).alias("body"))
+             .select("id", "text_key", "body", F.posexplode_outer("body").alias("at", "term")))
+    before = F.reverse(F.slice("body", F.greatest(F.col("at") + 1 - around, F.lit(1)),
+                               F.least(F.col("at"), F.lit(around))))
+    after = F.slice("body", F.col("at") + 2, around)
+    return words.join(F.broadcast(anchors), "term").select(
+        "id", "text_key", "item", "at", "least", "before", "after",
+        F.slice(before, 1, F.size("before")).alias("doc_before"),
+        F.slice(after, 1, F.size("after")).alias("doc_after"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text",
                       window: int = 10, near_words: int = 8) -> DataFrame:
@@ -82,31 +100,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     anchors = stored(_anchors(rows, benchmark, item_col, item_text_col, window), "benchmark-anchors")
     size = anchors.agg(F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(2 * size / MAX_BROADCAST_BYTES))
-    around = window - 1
-    postings = (rows.select("id", "text_key", text_words(F.col("text")).alias("body"))
-                .select("id", "text_key", "body", F.posexplode("body").alias("at", "term")))
-
-    def block_matches(block: int) -> DataFrame:
-        part = anchors.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)
-        before = F.reverse(F.slice("body", F.greatest(F.col("at") + 1 - around, F.lit(1)),
-                                   F.least(F.col("at"), F.lit(around))))
-        after = F.slice("body", F.col("at") + 2, around)
-        met = postings.join(F.broadcast(part), "term")
-        # Words beyond the item's ends are cut off; they are not mismatches.
-        met = met.select("id", "text_key", "item", "at", "least", "before", "after",
-                         F.slice(before, 1, F.size("before")).alias("doc_before"),
-                         F.slice(after, 1, F.size("after")).alias("doc_after"))
-        met = met.select("id", "text_key", "item", "at", "least",
-                         _run_length(F.col("doc_before"), F.col("before")).alias("back"),
-                         _run_length(F.col("doc_after"), F.col("after")).alias("ahead"),
-                         (_agreeing(F.col("doc_before"), F.col("before"))
-                          + _agreeing(F.col("doc_after"), F.col("after")) + 1).alias("agreeing"))
-        exact = F.col("back") + F.col("ahead") + 1 >= F.col("least")
-        return met.filter(exact | (F.col("agreeing") >= near_words)).select(
-            "id", "text_key", "item", (F.col("at") - F.col("back")).alias("start"),
-            (F.col("at") + F.col("ahead") + 1).alias("stop"), exact.alias("exact"))
-
-    return reduce(DataFrame.unionByName, [block_matches(b) for b in range(blocks)])
+    index = reduce(DataFrame.unionByName, [
+        _postings(rows, anchors if blocks == 1 else
+                  anchors.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block), window - 1)
+        for block in range(blocks)])
+    met = stored(index, "token-postings").select(
+        "id", "text_key", "item", "at", "least",
+        _run_length(F.col("doc_before"), F.col("before")).alias("back"),
+        _run_length(F.col("doc_after"), F.col("after")).alias("ahead"),
+        (_agreeing(F.col("doc_before"), F.col("before"))
+         + _agreeing(F.col("doc_after"), F.col("after")) + 1).alias("agreeing"))
+    exact = F.col("back") + F.col("ahead") + 1 >= F.col("least")
+    return met.filter(exact | (F.col("agreeing") >= near_words)).select(
+        "id", "text_key", "item", (F.col("at") - F.col("back")).alias("start"),
+        (F.col("at") + F.col("ahead") + 1).alias("stop"), exact.alias("exact"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
