@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm import (bpe, chat_format, decontamination, license_scan, near_duplicates, quality_rules,
-                          repeated_spans, secret_scan)
+                          repeated_spans, secret_scan, toxicity)
 from lakelens.sources.tables import read_table
 
 
@@ -76,3 +76,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Drop chat snapshots that a longer log contains and render the rest."""
     return chat_format.maximal_conversations(read_table(spark, root, "conversations"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Learn toxicity categories from the labelled documents and score every document."""
+    docs = read_table(spark, root, "documents")
+    chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"))
+    return toxicity.toxicity_scores(docs.select("doc_id", "text"), chain).select(
+        "doc_id", "toxicity.*", F.lit(chain.accuracy).alias("held_out_accuracy"))

@@ -30,14 +30,13 @@ def same_row(left: DataFrame, right: DataFrame) -> Column:
 
 
 def map_texts(rows: DataFrame, text_col: str, fields: list[T.StructField],
-              work: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+              work: Callable[[pa.Array], list[pa.Array]], keep_text: bool = False) -> DataFrame:
     """Add columns computed from whole batches of UTF-8 texts.
 
-    ``work`` gets one Arrow array of binary texts (never null) and returns an
-    array per field. The text column itself is not sent back; every other
-    column is.
+    ``work`` gets one Arrow array of binary texts and returns an array per
+    field. Every other column is kept; the text column only if asked for.
     """
-    kept = [f for f in rows.schema.fields if f.name != text_col]
+    kept = [f for f in rows.schema.fields if keep_text or f.name != text_col]
     schema = T.StructType(kept + fields)
     names = [f.name for f in schema.fields]
 
