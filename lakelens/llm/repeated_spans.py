@@ -9,8 +9,10 @@ share their first digit, so one row stands for a whole run of them:
    its first ``length`` bytes.
 2. The second digit is the text of the whole run. Runs equal in it repeat
    with all their suffixes.
-3. Only runs that share the first digit but not the second are taken apart
-   into single suffixes, whose last digit is the hash of all ``length`` bytes.
+3. Only runs that share the first digit but not the second are taken apart,
+   first into short runs that are compared in the same way, and where these
+   differ too, into single suffixes, whose last digit is the hash of all
+   ``length`` bytes.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from lakelens.llm.rows import keyed, stored
 from lakelens.llm.windows import BLOCK, mix, sliding_least, window_hashes
 
+# Suffixes in a short run.
+PART = 16
 RUNS = "text_key long, start int, suffixes int, digit long, run long"
 
 
@@ -43,6 +47,13 @@ def _runs(text: bytes, length: int) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
+def _run_batch(found: list[list[np.ndarray]], keys: list[np.ndarray]) -> pa.RecordBatch:
+    start, count, digit, run = (np.concatenate(c) for c in zip(*found))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(keys)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+         pa.array(digit), pa.array(run)], names=["text_key", "start", "suffixes", "digit", "run"])
+
+
 def _suffix_runs(rows: DataFrame, length: int) -> DataFrame:
     """One row per run of neighbouring suffixes that share their first digit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,35 +65,68 @@ def _suffix_runs(rows: DataFrame, length: int) -> DataFrame:
                     found.append(_runs(text.as_py(), length))
                     keys.append(np.full(len(found[-1][0]), key, np.int64))
             if found:
-                start, count, digit, whole = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(start.astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array(digit), pa.array(whole)],
-                    names=["text_key", "start", "suffixes", "digit", "run"])
+                yield _run_batch(found, keys)
     return rows.select("text_key", "text").mapInArrow(run, RUNS)
 
 
-def _single_suffixes(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``(text_key, start, digit)`` of every suffix in the wanted runs."""
+def _hulls(runs: list[dict]) -> Iterator[tuple[int, list[dict]]]:
+    """Runs of one text in order, in groups that lie within one block, with each group's start."""
+    group: list[dict] = []
+    for run in sorted(runs, key=lambda r: r["start"]):
+        if group and run["start"] + run["suffixes"] - group[0]["start"] > BLOCK:
+            yield group[0]["start"], group
+            group = []
+        group.append(run)
+    if group:
+        yield group[0]["start"], group
+
+
+def _parts(text: bytes, runs: list[dict], length: int, size: int) -> list[np.ndarray]:
+    """Take runs apart into shorter runs of up to ``size`` suffixes, each with its own digit.
+
+    Shorter runs are cut at fixed distances from the least gram, so that equal
+    suffixes of two texts fall into runs with the same digit.
+    """
+    out, gram = [], length // 2
+    for base, group in _hulls(runs):
+        end = group[-1]["start"] + group[-1]["suffixes"] + length - 1
+        data = np.frombuffer(text, np.uint8, end - base, base)
+        grams, whole = window_hashes(data, (gram, length))
+        least = sliding_least(grams, length - gram + 1)
+        at = np.concatenate([np.arange(r["start"] - base, r["start"] - base + r["suffixes"]) for r in group])
+        part = (least[at] - at) // size
+        cut = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (np.diff(at) != 1)
+                                             | (least[at[1:]] != least[at[:-1]]))))
+        stop = np.append(cut[1:], len(at))
+        first, last = at[cut], at[stop - 1]
+        digit = whole[first] if size == 1 else mix(grams[least[first]], part[cut].astype(np.uint64))
+        run = mix(whole[first], whole[last]) + (stop - cut).astype(np.uint64)
+        out.append([first + base, stop - cut, digit.view(np.int64), run.view(np.int64)])
+    return [np.concatenate(column) for column in zip(*out)]
+
+
+def _take_apart(rows: DataFrame, wanted: DataFrame, length: int, size: int) -> DataFrame:
+    """The wanted runs as shorter runs, with ``n`` like runs, ``alike`` and ``first`` of each kind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
+            found, keys = [], []
             for key, text, runs in zip(batch.column("text_key").to_pylist(), batch.column("text"),
                                        batch.column("runs").to_pylist()):
-                if key == last:  # copies of one text arrive together; one of them is enough
-                    continue
-                last, text = key, text.cast(pa.binary()).as_py()
-                starts, digits = [], []
-                for r in runs:
-                    data = np.frombuffer(text, np.uint8, r["suffixes"] + length - 1, r["start"])
-                    digits.append(window_hashes(data, (length,))[0].view(np.int64))
-                    starts.append(np.arange(r["start"], r["start"] + r["suffixes"], dtype=np.int32))
-                start = np.concatenate(starts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), key, np.int64)), pa.array(start),
-                     pa.array(np.concatenate(digits))], names=["text_key", "start", "digit"])
-    joined = rows.join(wanted.hint("merge"), "text_key")
-    return joined.mapInArrow(run, "text_key long, start int, digit long")
+                if key != last:  # copies of one text arrive together; one of them is enough
+                    found.append(_parts(text.cast(pa.binary()).as_py(), runs, length, size))
+                    keys.append(np.full(len(found[-1][0]), key, np.int64))
+                last = key
+            if found:
+                yield _run_batch(found, keys)
+
+    listed = wanted.groupBy("text_key").agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
+    parts = rows.join(listed.hint("merge"), "text_key").mapInArrow(run, RUNS)
+    digit, kind = Window.partitionBy("digit"), Window.partitionBy("digit", "run")
+    return parts.select(
+        "text_key", "start", "suffixes", F.count(F.lit(1)).over(kind).alias("n"),
+        (F.min("run").over(digit) == F.max("run").over(digit)).alias("alike"),
+        (F.row_number().over(kind.orderBy("text_key", "start")) == 1).alias("first"))
 
 
 def _cut(text: bytes, spans: list[dict], length: int) -> tuple[int, int, bytes]:
@@ -125,13 +169,14 @@ def repeated_span_removal(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("text_key", "start", "suffixes"))
 
     wanted = (split.join(kinds.select("digit", "run", "text_key"), ["digit", "run", "text_key"])
-              .groupBy("text_key", "start").agg(F.max("suffixes").alias("suffixes"))
-              .groupBy("text_key").agg(F.collect_list(F.struct("start", "suffixes")).alias("runs")))
-    times = F.count(F.lit(1)).over(Window.partitionBy("digit"))
-    single = (_single_suffixes(rows, wanted, length).withColumn("n", times).filter("n > 1")
-              .select("text_key", "start", F.lit(1).alias("suffixes")))
-
-    spans = (whole.unionByName(single).groupBy("text_key", "start").agg(F.max("suffixes").alias("suffixes"))
+              .groupBy("text_key", "start").agg(F.max("suffixes").alias("suffixes")))
+    parts = _take_apart(rows, wanted, length, PART)
+    single = _take_apart(rows, parts.filter("first AND NOT alike"), length, 1)
+
+    columns = ["text_key", "start", "suffixes"]
+    repeated = whole.unionByName(parts.filter("n > 1").select(columns)).unionByName(
+        single.filter("n > 1").select(columns))
+    spans = (repeated.groupBy("text_key", "start").agg(F.max("suffixes").alias("suffixes"))
              .groupBy("text_key").agg(F.collect_list(F.struct("start", "suffixes")).alias("spans")))
 
     id_field = docs.schema[id_col].dataType.simpleString()
