@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm import (bpe, chat_format, decontamination, license_scan, near_duplicates, quality_rules,
-                          repeated_spans, secret_scan, toxicity)
+from lakelens.llm import (bpe, chat_format, decontamination, language_model, license_scan, near_duplicates,
+                          quality_rules, repeated_spans, secret_scan, toxicity)
 from lakelens.sources.tables import read_table
 
 
@@ -84,3 +84,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"))
     return toxicity.toxicity_scores(docs.select("doc_id", "text"), chain).select(
         "doc_id", "toxicity.*", F.lit(chain.accuracy).alias("held_out_accuracy"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by the word pairs of all the others."""
+    return language_model.backoff_scores(read_table(spark, root, "documents"))

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from lakelens.session import fresh_work_path
 
 
+SLICE_ROWS = 1000
+
+
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_key, text)`` of every row, whatever other columns it has.
 
@@ -41,9 +44,8 @@ def map_texts(rows: DataFrame, text_col: str, fields: list[T.StructField],
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        # Short slices keep few texts and results in memory at once.
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary())
             others = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
             yield pa.RecordBatch.from_arrays(others + work(texts), names=names)

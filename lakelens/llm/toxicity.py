@@ -33,6 +33,9 @@ MAX_TRAINING_ROWS = 20_000
 MAX_VOCABULARY = 1 << 15
 MIN_TEXTS = 3
 FOLDS = 3
+# Texts of each class that every word is assumed to occur in besides the real
+# ones; keeps words of a few texts from looking telling.
+PRIOR = 2.0
 
 _WORDS = re.compile(r"\w+").findall
 _ROW = "fold int, features array<int>, labels array<double>, seen array<double>"
@@ -69,9 +72,10 @@ def fit_logistic(features: list[np.ndarray], seen: np.ndarray, label: np.ndarray
     """
     column = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    inside = np.bincount(column, label[row], width) + 0.5
-    outside = np.bincount(column, minlength=width) - inside + 1
-    ratio = np.log(inside / (label.sum() + 1)) - np.log(outside / (len(label) - label.sum() + 1))
+    inside = np.bincount(column, label[row], width)
+    outside = np.bincount(column, minlength=width) - inside
+    ratio = (np.log((inside + PRIOR) / (label.sum() + 2 * PRIOR))
+             - np.log((outside + PRIOR) / (len(label) - label.sum() + 2 * PRIOR)))
     weights = np.zeros(width + seen.shape[1] + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
