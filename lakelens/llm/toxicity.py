@@ -63,12 +63,12 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: list[np.ndarray], seen: np.ndarray, label: np.ndarray, width: int,
-                 steps: int = 120, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+                 steps: int = 200, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic model on word sets and ``seen`` numbers, intercept last.
 
     Every word counts by its log ratio between the classes, which lets a few
-    hundred rows tell telling words from frequent ones. Full-batch gradient
-    steps, scaled per weight by running means (Adam).
+    hundred rows tell telling words from frequent ones. Accelerated gradient
+    steps over all rows, as long as the rows' mean square length allows.
     """
     column = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
@@ -76,18 +76,17 @@ def fit_logistic(features: list[np.ndarray], seen: np.ndarray, label: np.ndarray
     outside = np.bincount(column, minlength=width) - inside
     ratio = (np.log((inside + PRIOR) / (label.sum() + 2 * PRIOR))
              - np.log((outside + PRIOR) / (len(label) - label.sum() + 2 * PRIOR)))
-    weights = np.zeros(width + seen.shape[1] + 1)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        score = np.bincount(row, (ratio * weights[:width])[column], len(label)) + seen @ weights[width:-1] + weights[-1]
+    size = np.bincount(row, ratio[column] ** 2, len(label)) + (seen ** 2).sum(axis=1) + 1
+    rate = 4 / max(size.mean(), 1.0) if len(label) else 1.0
+    weights = ahead = np.zeros(width + seen.shape[1] + 1)
+    for step in range(steps):
+        score = np.bincount(row, (ratio * ahead[:width])[column], len(label)) + seen @ ahead[width:-1] + ahead[-1]
         miss = (_sigmoid(score) - label) / max(1, len(label))
         slope = np.concatenate([ratio * np.bincount(column, miss[row], width), miss @ seen, [miss.sum()]])
-        slope[:-1] += decay * weights[:-1]
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope ** 2 - square)
-        weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    weights[:width] *= ratio
-    return weights
+        slope[:-1] += decay * ahead[:-1]
+        before, weights = weights, ahead - rate * slope
+        ahead = weights + step / (step + 3) * (weights - before)
+    return np.concatenate([ratio * weights[:width], weights[width:]])
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
