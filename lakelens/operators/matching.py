@@ -28,26 +28,22 @@ GRAM = 3
 
 
 DictionaryInfo = tuple[bool, list[int]]
-_info_seen: dict[int, DictionaryInfo] = {}
 
 
 def dictionary_info(terms: DataFrame) -> DictionaryInfo:
-    """``(small, gram_lengths)`` of a dictionary, from one aggregate, remembered per plan.
+    """``(small, gram_lengths)`` of a dictionary, from one aggregate.
 
     ``small``: the dictionary and every frame derived from it (up to ``GRAM``
     grams or one piece per character of a term, each row carrying the term)
     may be broadcast. ``gram_lengths``: the lengths of the first grams of
     its pieces, ``min(GRAM, length)`` over the terms.
     """
-    key = terms.semanticHash()
-    if key not in _info_seen:
-        n = F.length("term")
-        row = terms.agg(F.count(F.lit(1)).alias("rows"),
-                        F.sum(F.coalesce(n * (n + 48) * GRAM, F.lit(0)) + 64).alias("bytes"),
-                        F.collect_set(F.least(n, F.lit(GRAM))).alias("lens")).first()
-        small = is_small_counts(row["rows"] or 0, row["bytes"] or 0)
-        _info_seen[key] = (small, sorted(x for x in row["lens"] if x and x > 0))
-    return _info_seen[key]
+    n = F.length("term")
+    row = terms.agg(F.count(F.lit(1)).alias("rows"),
+                    F.sum(F.coalesce(n * (n + 48) * GRAM, F.lit(0)) + 64).alias("bytes"),
+                    F.collect_set(F.least(n, F.lit(GRAM))).alias("lens")).first()
+    small = is_small_counts(row["rows"] or 0, row["bytes"] or 0)
+    return small, sorted(x for x in row["lens"] if x and x > 0)
 
 
 def combine_info(*infos: DictionaryInfo) -> DictionaryInfo:
@@ -169,6 +165,8 @@ def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str =
     # Direction 2: the term is the shorter string.
     t_pieces = _pieces(dic, "term", max_edits(F.length("term"), threshold), groups)
     if lengths:
+        # A low threshold cuts terms into pieces shorter than any whole term.
+        lengths = sorted(r["n"] for r in t_pieces.select(F.length("_gram").alias("n")).distinct().collect() if r["n"])
         v_grams = _grams(forms, "_v", lengths, [])
         two = (v_grams.join(broadcast_when(t_pieces, small), "_gram")
                .where((F.length("term") < F.length("_v"))

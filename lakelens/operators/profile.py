@@ -53,7 +53,7 @@ def typed_frequencies(freq: DataFrame) -> DataFrame:
 def type_histogram(typed: DataFrame) -> DataFrame:
     """Cells of each data type in every column."""
     return (typed.groupBy(*COLUMN_KEY, "data_type")
-            .agg(F.sum("n").cast("bigint").alias("count")))
+            .agg(F.sum("n").cast("bigint").alias("n_cells")))
 
 
 def _weighted_moments(typed: DataFrame, data_type: str, x: Column,

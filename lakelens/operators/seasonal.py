@@ -103,9 +103,10 @@ def write_report_lines(lines: DataFrame, path: str, mode: str = "overwrite") ->
     """Write the lines as text, one folder per borough and season, in rank order.
 
     Rows are clustered by slice and sorted by rank within each task, so each
-    slice's file lists its ranking in order.
+    slice's file lists its ranking in order. The whole folder is replaced, so a
+    slice that has no rows any more leaves nothing behind.
     """
     (lines.repartition("borough", "season")
      .sortWithinPartitions("borough", "season", "rank")
      .select("borough", "season", "line")
-     .write.mode(mode).partitionBy("borough", "season").text(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("borough", "season").text(path))

@@ -5,7 +5,7 @@ its rows and bytes are under a bound; otherwise it is left to a shuffle join
 (with adaptive execution splitting skewed partitions). A frame derived from
 a measured dictionary (its grams, its pieces) is bounded by a known multiple
 of the dictionary's bytes, so it is judged from that measurement instead of
-being measured again. Measurements are remembered per plan.
+being measured again. Nothing is remembered between calls, as files may change.
 """
 
 from __future__ import annotations
@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_measured: dict[tuple[int, str], tuple[int, int]] = {}
-
 
 def measure(df: DataFrame, width: Column | None = None) -> tuple[int, int]:
     """Rows and approximate bytes of ``df``; ``width`` gives one row's size."""
     width = width if width is not None else F.lit(64)
-    key = (df.semanticHash(), str(width))
-    if key not in _measured:
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
-        _measured[key] = (int(row["n"]), int(row["b"]))
-    return _measured[key]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+    return int(row["n"]), int(row["b"])
 
 
 def is_small(df: DataFrame, width: Column | None = None, growth: int = 1,

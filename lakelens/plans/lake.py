@@ -49,14 +49,16 @@ def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Empty and non-empty cells of every column of every lake dataset."""
-    datasets, _ = _lake(spark, root)
-    return P.column_completeness(L.header_columns(datasets), _freq(spark, root))
+    datasets, lines = _lake(spark, root)
+    cells = L.lake_cells(datasets, lines).withColumn("n", F.lit(1))
+    return P.column_completeness(L.header_columns(datasets), cells)
 
 
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """How often each non-null raw value occurs in each lake column."""
-    return (_freq(spark, root).where(F.col("value").isNotNull())
-            .select("dataset_id", "column_pos", "value", F.col("n").cast("bigint").alias("n")))
+    names = L.header_columns(_lake(spark, root)[0])
+    return (_freq(spark, root).where(F.col("value").isNotNull()).join(names, ["dataset_id", "column_pos"])
+            .select("dataset_id", "column_pos", "column_name", "value", F.col("n").cast("bigint").alias("n")))
 
 
 def frequent_values(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 from lakelens.functions.text import float_text
 from lakelens.operators import profile as P
 from lakelens.operators.sizing import broadcast_when
-from lakelens.session import cut_lineage, fresh_work_path
+from lakelens.session import cut_lineage, fresh_work_path, path_exists
 from lakelens.sources import lake as L
 from lakelens.sources.tables import read_table
 
@@ -98,18 +98,35 @@ def profile_documents(profiles: DataFrame, started_at: str) -> DataFrame:
 
 def _run_log(spark: SparkSession, store: str) -> DataFrame:
     path = os.path.join(store, "runs")
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
 def _stored_datasets(spark: SparkSession, store: str) -> DataFrame:
-    path = os.path.join(store, "profiles")
-    try:
-        return spark.read.parquet(path).select("dataset_id").distinct()
-    except Exception:
+    if not path_exists(spark, os.path.join(store, "profiles")):
         return spark.createDataFrame([], "dataset_id string")
+    return _stored_profiles(spark, store).select("dataset_id").distinct()
+
+
+def _stored_profiles(spark: SparkSession, store: str) -> DataFrame:
+    """The flat profiles, with ids as the strings they were written from.
+
+    Spark would read the id ``0071`` of a partition folder as the number 71.
+    """
+    path = os.path.join(store, "profiles")
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == "dataset_id" else f for f in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def _log_runs(spark: SparkSession, store: str, batch: list[str], number: int,
+              started: dt.datetime, status: str) -> None:
+    finished = dt.datetime.now().replace(microsecond=0)
+    base = int(time.time() * 1000) * 1000 + number
+    rows = [(base * 1000 + i, x, started, finished, status) for i, x in enumerate(batch)]
+    (spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append")
+     .parquet(os.path.join(store, "runs")))
 
 
 def _batches(todo: list[tuple[str, int]], batch_bytes: int) -> list[list[str]]:
@@ -126,6 +143,20 @@ def _batches(todo: list[tuple[str, int]], batch_bytes: int) -> list[list[str]]:
     return out
 
 
+def _profile_batch(datasets: DataFrame, lines: DataFrame, store: str, started: str) -> None:
+    """Profile some datasets and replace their profiles and documents, and no others."""
+    # One row per column of the batch: checkpointed once, then written as
+    # the flat profiles and as documents without reading the store back.
+    profiles = cut_lineage(profile_tables(datasets, lines))
+    (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset_id").parquet(os.path.join(store, "profiles")))
+    # The documents are grouped by dataset, so each dataset's document is
+    # written by one task into its own partition folder.
+    (profile_documents(profiles, started)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset_id").json(os.path.join(store, "documents")))
+
+
 def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
                      earlier_runs: DataFrame, store: str,
                      batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
@@ -150,24 +181,14 @@ def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
     for n, batch in enumerate(_batches(todo, batch_bytes)):
         ids = datasets.sparkSession.createDataFrame([(x,) for x in batch], "dataset_id string")
         ids = broadcast_when(ids, len(batch) <= 1_000_000)
-        part_sets = datasets.join(ids, "dataset_id", "left_semi")
-        part_lines = lines.join(ids, "dataset_id", "left_semi")
-        # One row per column of the batch: checkpointed once, then written as
-        # the flat profiles and as documents without reading the store back.
-        profiles = cut_lineage(profile_tables(part_sets, part_lines))
-        (profiles.write.mode("overwrite").partitionBy("dataset_id")
-         .parquet(os.path.join(store, "profiles")))
-        # The documents are grouped by dataset, so each dataset's document is
-        # written by one task into its own partition folder.
-        (profile_documents(profiles, started_text)
-         .write.mode("overwrite").partitionBy("dataset_id")
-         .json(os.path.join(store, "documents")))
-        finished = dt.datetime.now().replace(microsecond=0)
-        base = int(time.time() * 1000) * 1000 + n
-        rows = [(base * 1000 + i, x, started, finished, "ok") for i, x in enumerate(batch)]
-        (spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append")
-         .parquet(os.path.join(store, "runs")))
-    stored = spark.read.parquet(os.path.join(store, "profiles"))
+        try:
+            _profile_batch(datasets.join(ids, "dataset_id", "left_semi"),
+                           lines.join(ids, "dataset_id", "left_semi"), store, started_text)
+        except Exception:
+            _log_runs(spark, store, batch, n, started, "failed")
+            raise
+        _log_runs(spark, store, batch, n, started, "ok")
+    stored = _stored_profiles(spark, store)
     return (stored.join(catalog.select("dataset_id"), "dataset_id", "left_semi")
             .select(*P.PROFILE_COLUMNS))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.operators import seasonal as S
-from lakelens.session import fresh_work_path
+from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources.requests import parse_service_requests as parse
 from lakelens.sources.tables import read_table
 
@@ -17,6 +17,11 @@ def parse_service_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requests_in_boroughs(spark: SparkSession, root: str) -> DataFrame:
+    """Key, type, time and borough of the complaints of the five boroughs."""
+    return _in_boroughs(spark, root).select("unique_key", "complaint_type", "created_at", "borough")
+
+
+def _in_boroughs(spark: SparkSession, root: str) -> DataFrame:
     """Complaints of the five boroughs, matched exactly as written.
 
     The word ``null`` is not a borough, so the borough test runs on the raw
@@ -55,25 +60,39 @@ def category_counts_by_area_season(spark: SparkSession, root: str) -> DataFrame:
         "borough", "season", "complaint_type", F.col("ct").cast("bigint").alias("ct"))
 
 
-def seasonal_complaint_report(spark: SparkSession, root: str) -> DataFrame:
-    """Complaint types ranked by count per borough, overall (``all``) and per season."""
+def _report(spark: SparkSession, root: str) -> DataFrame:
     return S.seasonal_report(_borough_seasons(spark, root))
 
 
+def seasonal_complaint_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Complaint types ranked by count per borough, overall (``all``) and per season.
+
+    Each ranking is also written as text lines under ``<out>/rankings``, and
+    the number of feed rows read under ``<out>/rows_read``. ``out`` is by
+    default a new folder inside the session's checkpoint folder.
+    """
+    out = out or fresh_work_path(spark, "complaint-report")
+    report = cut_lineage(_report(spark, root))
+    S.write_report_lines(S.report_lines(report), f"{out}/rankings")
+    (read_table(spark, root, "service_requests").agg(F.count(F.lit(1)).alias("rows_read"))
+     .write.mode("overwrite").json(f"{out}/rows_read"))
+    return report
+
+
 def ranked_text_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The report as ``<type>, <count>`` lines, also written as text per borough and season.
 
     ``out`` is the folder to write; by default a new folder inside the
     session's checkpoint folder.
     """
-    lines = S.report_lines(seasonal_complaint_report(spark, root))
+    lines = S.report_lines(_report(spark, root))
     S.write_report_lines(lines, out or fresh_work_path(spark, "complaint-report"))
     return lines
 
 
 def complaint_top5_per_borough(spark: SparkSession, root: str) -> DataFrame:
     """The five most common complaint types of each borough over all time."""
-    report = seasonal_complaint_report(spark, root)
+    report = _report(spark, root)
     return (report.where((F.col("season") == S.ALL_SEASONS) & (F.col("rank") <= 5))
             .select("borough", "rank", "complaint_type", "ct"))
 

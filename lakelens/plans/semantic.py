@@ -48,9 +48,14 @@ def load_name_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the extracts the manifest lists, tagged with dataset and column."""
-    rows, _ = X.extract_frequencies(read_table(spark, root, "extract_manifest"),
-                                    read_table(spark, root, "column_extracts"))
+    """Rows of the extracts the manifest lists, tagged with dataset and column.
+
+    Listed names without rows are written to a ``missing-extracts`` folder
+    inside the session's checkpoint folder.
+    """
+    rows, missing = X.extract_frequencies(read_table(spark, root, "extract_manifest"),
+                                          read_table(spark, root, "column_extracts"))
+    missing.write.parquet(fresh_work_path(spark, "missing-extracts"))
     return rows
 
 
@@ -68,8 +73,7 @@ def missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 def value_match_forms(spark: SparkSession, root: str) -> DataFrame:
     """The normalised forms of each distinct extract value that the rules compare."""
-    return _values(spark, root).select("value", "plain", "person", "business", "college",
-                                       "is_missing")
+    return _non_null(spark, root).select("value", "plain", "person", "business", "college")
 
 
 def _non_null(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +172,9 @@ def semantic_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def semantic_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per listed extract, in manifest order, the values and cells of each type.
+    """Per listed extract and type, the number of values and cells.
 
-    The reports are also written as JSON lines, one per column in manifest
+    One report per extract is also written as JSON lines, one per column in manifest
     order, to ``out`` (by default a new folder inside the session's
     checkpoint folder).
     """
@@ -178,31 +182,31 @@ def semantic_profile(spark: SparkSession, root: str, out: str | None = None) ->
     counts = SEM.semantic_type_counts(
         rows, classify_values(spark, root),
         ["manifest_pos", "extract_file", "dataset_id", "column_name"])
-    reports = cut_lineage(SEM.semantic_reports(
-        counts, ["manifest_pos", "extract_file", "dataset_id", "column_name"]))
+    counts = cut_lineage(counts)
+    reports = SEM.semantic_reports(counts, ["manifest_pos", "extract_file", "dataset_id", "column_name"])
     SEM.write_semantic_document(reports, out or fresh_work_path(spark, "semantic-profile"))
-    return reports
+    return counts
 
 
 def semantic_profile_lake_columns(spark: SparkSession, root: str) -> DataFrame:
     """Real-world types of the cells of every lake column: values and cells per type.
 
     The lake's cells are reduced to value frequencies first, so each distinct
-    value is labelled once and the labels are joined back by value.
+    value is labelled once and the labels are joined back by value. Both are
+    checkpointed, so the lake is read once. Null cells are ``other``.
     """
-    datasets = read_table(spark, root, "lake_datasets")
-    freq = value_frequencies(L.lake_cells(datasets, read_table(spark, root, "lake_lines")),
-                             keep_null=False)
-    labels = SEM.classify_values(D.value_forms(freq), _vocab(spark, root),
+    freq = cut_lineage(value_frequencies(L.lake_cells(
+        read_table(spark, root, "lake_datasets"), read_table(spark, root, "lake_lines")), keep_null=True))
+    labels = SEM.classify_values(cut_lineage(D.value_forms(freq)), _vocab(spark, root),
                                  load_name_list(spark, root), load_gazetteer(spark, root))
-    counts = SEM.semantic_type_counts(freq.withColumnRenamed("n", "declared_count"), labels,
-                                      ["dataset_id", "column_pos"])
-    names = L.header_columns(datasets)
-    return counts.join(names, ["dataset_id", "column_pos"]).select(
-        "dataset_id", "column_pos", "column_name", "semantic_type", "n_values", "n_cells")
+    labelled = freq.join(labels.withColumnRenamed("value", "labelled_value"),
+                         F.col("value").eqNullSafe(F.col("labelled_value")), "left")
+    return (labelled.groupBy("dataset_id", "column_pos",
+                             F.coalesce("label", F.lit(SEM.OTHER)).alias("semantic_type"))
+            .agg(F.count("value").alias("n_values"), F.sum("n").cast("bigint").alias("n_cells")))
 
 
-def unlabelled_value_review(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def unlabelled_value_review(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Each extract's ``k`` most common values that no rule recognises.
 
     Missing values are left out; ties go to the smaller value. The list
@@ -213,7 +217,7 @@ def unlabelled_value_review(spark: SparkSession, root: str, k: int = 10) -> Data
     other = (rows.join(labels, "value")
              .where((F.col("label") == SEM.OTHER) & ~is_missing(F.col("value")))
              .select("extract_file", "value",
-                     F.coalesce(F.col("declared_count").cast("bigint"), F.lit(1)).alias("n")))
+                     F.coalesce(F.col("declared_count").cast("bigint"), F.lit(0)).alias("n")))
     per_value = other.groupBy("extract_file", "value").agg(F.sum("n").alias("n"))
     return top_k(per_value, [F.col("n").desc(), F.col("value")], k,
                  ["extract_file"]).select("extract_file", "rank", "value", "n")
@@ -222,10 +226,10 @@ def unlabelled_value_review(spark: SparkSession, root: str, k: int = 10) -> Data
 def semantic_label_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall per type of the rule-based file type against hand labels.
 
-    A file's rule-based type is the label, other than ``other``, held by most
-    of its rows (ties to the smaller label). Only hand-labelled files count.
+    A file's rule-based type is the label held by most of its rows (ties to
+    the smaller label). Only hand-labelled files count.
     """
-    counts = semantic_type_counts(spark, root).where(F.col("semantic_type") != SEM.OTHER)
+    counts = semantic_type_counts(spark, root)
     predicted = (top_k(counts, [F.col("n_values").desc(), F.col("semantic_type")], 1,
                        ["extract_file"])
                  .select("extract_file", F.col("semantic_type").alias("predicted")))
@@ -243,7 +247,7 @@ def semantic_label_evaluation(spark: SparkSession, root: str) -> DataFrame:
     out = (n_lab.join(n_pred, "semantic_type", "full").join(hits, "semantic_type", "left")
            .select("semantic_type",
                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                     for c in ("n_predicted", "n_labelled", "n_correct")]))
+                     for c in ("n_labelled", "n_predicted", "n_correct")]))
     return out.select("*",
                       F.try_divide(F.col("n_correct"), F.col("n_predicted")).alias("precision"),
                       F.try_divide(F.col("n_correct"), F.col("n_labelled")).alias("recall"))

@@ -90,12 +90,15 @@ def lake_cells(datasets: DataFrame, lines: DataFrame) -> DataFrame:
     heads = _headers_for_join(datasets)
     return (lines.select("dataset_id", "line_no", "line")
             .join(heads, "dataset_id")
-            .select("dataset_id", "line_no", split_fields("line").alias("fields"),
-                    F.posexplode("header_names").alias("p", "column_name"))
+            .select("dataset_id", "line_no", "header_names", split_fields("line").alias("fields"))
+            # Names and fields are paired before the explode, so a line is split once.
+            .select("dataset_id", "line_no", F.size("header_names").alias("width"),
+                    F.posexplode_outer(F.arrays_zip("header_names", "fields")).alias("p", "cell"))
+            .where(F.col("p") < F.col("width"))
             .select("dataset_id", "line_no",
                     (F.col("p") + 1).cast("int").alias("column_pos"),
-                    "column_name",
-                    F.nullif(F.get("fields", F.col("p")), F.lit("")).alias("value")))
+                    F.col("cell.header_names").alias("column_name"),
+                    F.nullif(F.col("cell.fields"), F.lit("")).alias("value")))
 
 
 def dataset_row_counts(datasets: DataFrame, lines: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_laws_on_test_data(spark, sf001):
     joined = comp.join(rows, "dataset_id")
     assert joined.where(F.col("n_empty") + F.col("n_non_empty") != F.col("n_rows")).count() == 0
     hist = lake.type_histogram(spark, sf001).groupBy("dataset_id", "column_pos").agg(
-        F.sum("count").alias("typed"))
+        F.sum("n_cells").alias("typed"))
     bad = comp.join(hist, ["dataset_id", "column_pos"]).where(F.col("typed") != F.col("n_non_empty"))
     assert bad.count() == 0
 
