@@ -1,40 +1,152 @@
 """Score texts by a bigram language model of the corpus itself, with stupid backoff.
 
-Counts and scores are relational. N-grams of all texts are counted in tables
-partitioned by their hash, the n-grams of each text are joined to them, and
-their log scores are summed per text.
+Texts are kept in blocks of a few megabytes. Each block sends every n-gram it
+holds once, with its count, to the bucket of the n-gram's hash. There the
+n-grams are exploded and joined to their totals. Totals that other blocks add to
+go back to the block, where log scores are summed per text. A very common word or a text with
+many copies thus costs one row per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakelens.llm.rows import keyed, stored
 
 BACKOFF = 0.4
+BLOCK_BYTES = 8 << 20
+# Words whose n-grams one task counts, and the most tasks to use; beyond that, tasks sort on disk.
+TASK_WORDS = 1_000_000
+MAX_TASKS = 50_000
+BUCKETS_PER_TASK = 16
 
 
-def _text_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(text_key, context, word, n)`` per text: hashes of neighbouring words and how often they occur.
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Compressed word numbers, all their first bytes before all their second ones."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
 
-    The first word's context is 0.
+
+def _unsqueezed(data: pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their ids, word counts, words as numbers, and the hash of each number.
+
+    Number 0 stands for the start of a text.
     """
+    block, held = TaskContext.get().partitionId() << 32, 0
+    ids, sizes, numbers, known = [], [], [], {None: 0}
+
+    def packed() -> pa.RecordBatch:
+        hashes = [xxhash.xxh64_intdigest(w) if w is not None else 0 for w in known]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([ids], pa.list_(id_type)), pa.array([sizes], pa.list_(pa.int32())),
+             pa.array([sum(sizes)], pa.int64()), pa.array([_squeezed(np.concatenate(numbers))]),
+             pa.array([np.array(hashes, np.uint64).view(np.int64)], pa.list_(pa.int64()))],
+            names=["block", "ids", "sizes", "n_words", "numbers", "hashes"])
+
     for batch in batches:
-        for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
+        id_type = batch.schema.field("id").type
+        for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             words = text.cast(pa.binary()).as_py().lower().split()
-            if words:
-                word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-                pairs = np.stack([np.append(np.int64(0), word[:-1]), word], axis=1)
-                pairs, n = np.unique(pairs, axis=0, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), key)), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
-                     pa.array(n.astype(np.int32))], names=["text_key", "context", "word", "n"])
+            ids.append(key)
+            sizes.append(len(words))
+            numbers.append(np.array([known.setdefault(w, len(known)) for w in words], np.int32))
+            held += text.as_buffer().size
+            if held >= BLOCK_BYTES:
+                yield packed()
+                block, held = block + 1, 0
+                ids, sizes, numbers, known = [], [], [], {None: 0}
+    if ids:
+        yield packed()
+
+
+def _arrays(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The lists and word numbers of every block of a batch, as arrays."""
+    lists = [name for name in ("sizes", "hashes", "places", "totals") if name in batch.schema.names]
+    for at in range(batch.num_rows):
+        row = {name: batch.column(name)[at].values.to_numpy(zero_copy_only=False) for name in lists}
+        yield row | {"numbers": _unsqueezed(batch.column("numbers")[at].as_buffer(), int(row["sizes"].sum()))}
+
+
+def _ngrams(row: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of a block as sorted hashes, their counts, and where they stand.
+
+    The third array numbers the n-gram of every place: first the word pairs,
+    then the single words. The fourth holds the first place of every text.
+    """
+    sizes, word = row["sizes"].astype(np.int64), row["numbers"]
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    context = np.roll(word, 1)
+    context[starts] = 0
+    hashes = row["hashes"].view(np.uint64)
+    pair = hashes[context] * np.uint64(0x9E3779B97F4A7C15)
+    pair = ((pair ^ (pair >> np.uint64(32))) + hashes[word]) * np.uint64(0xD6E8FEB86659FD93)
+    found = np.concatenate([pair ^ (pair >> np.uint64(32)), hashes[word]])
+    grams, place, n = np.unique(found, return_inverse=True, return_counts=True)
+    return grams, n, place, starts
+
+
+def _score(row: dict[str, np.ndarray], n_texts: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and summed log score of every text of a block, given the totals of its n-grams."""
+    sizes = row["sizes"].astype(np.int64)
+    if not sizes.any():
+        return sizes, np.zeros(len(sizes))
+    _, totals, place, starts = _ngrams(row)
+    totals[row["places"]] = row["totals"]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    _, own, n_own = np.unique(np.tile(text, 2) * len(totals) + place, return_inverse=True, return_counts=True)
+    pair, word = (totals[place] - n_own[own]).reshape(2, -1)
+    # The start of a text is a context as often as there are texts.
+    context = np.roll(word, 1)
+    context[starts] = n_texts - 1
+    score = np.where(pair > 0, np.log(np.maximum(pair, 1) / np.maximum(context, 1)),
+                     np.log(BACKOFF * np.maximum(word, 1) / n_words))
+    return sizes, np.bincount(text, score, len(sizes))
+
+
+def _ngram_totals(blocks: DataFrame, n_words: int) -> DataFrame:
+    """``(block, places, totals)``: corpus counts of the n-grams that other blocks hold as well.
+
+    Places count the block's n-grams in the order of their hashes. An n-gram is
+    known by its bucket and 48 more bits of its hash.
+    """
+    tasks = min(n_words // TASK_WORDS + 1, MAX_TASKS)
+    bits = math.ceil(math.log2(tasks * BUCKETS_PER_TASK))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, row in (pair for b in batches for pair in zip(b.column("block").to_pylist(), _arrays(b))):
+            grams, n, _, _ = _ngrams(row)
+            buckets, starts = np.unique(grams >> np.uint64(64 - bits), return_index=True)
+            rest = ((grams << np.uint64(bits)) >> np.uint64(16)).view(np.int32).reshape(-1, 2)
+            ends = pa.array(np.append(starts, len(grams)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(values)))
+                     for values in (rest[:, 1].astype(np.int16), rest[:, 0], n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(buckets), block)), pa.array(buckets.astype(np.int64)),
+                 pa.array(starts.astype(np.int32)), *lists],
+                names=["block", "bucket", "first", "high", "low", "n"])
+
+    sent = blocks.filter("n_words > 0").select("block", "sizes", "numbers", "hashes").mapInArrow(
+        send, "block long, bucket long, first int, high array<smallint>, low array<int>, n array<int>")
+    exploded = sent.repartition(tasks, "bucket").select(
+        "block", "bucket", "first", F.posexplode(F.arrays_zip("high", "low", "n")).alias("at", "gram")).select(
+        "block", "bucket", (F.col("first") + F.col("at")).alias("place"), "gram.*")
+    # One shuffle counts the n-grams and joins the totals to them: a bucket's rows are in one task.
+    counted = exploded.withColumn("total", F.sum("n").over(Window.partitionBy("bucket", "high", "low")))
+    return counted.filter("total > n").groupBy("block").agg(
+        F.collect_list("place").alias("places"), F.collect_list("total").alias("totals"))
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -45,31 +157,29 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text's own words are left out of the counts it is scored by, but exact
     copies in other rows count. Words that no other text has count once. A
     text without words, null ones included, scores 0 and has no mean.
+    N-grams are told apart by 64-bit hashes.
     """
-    rows = keyed(docs, id_col, text_col)
-    grams = rows.select("text_key", "text").mapInArrow(
-        _text_bigrams, "text_key long, context long, word long, n int")
-    # Copies of a text give equal rows: one row stands for them, with their number.
-    grams = stored(grams, "bigrams").groupBy("text_key", "context", "word").agg(
-        F.first("n").alias("n"), F.count(F.lit(1)).alias("copies"))
-    grams = stored(grams, "text-bigrams")
-    pairs = grams.groupBy("context", "word").agg(F.sum(F.col("n") * F.col("copies")).alias("n_pair"))
-    words = grams.groupBy("word").agg(F.sum(F.col("n") * F.col("copies")).alias("n_word"))
-    own = grams.groupBy("text_key", "word").agg(F.sum("n").alias("n_own"))
-    total = grams.agg(F.coalesce(F.sum(F.col("n") * F.col("copies")), F.lit(0))).first()[0]
-
-    seen = F.col("n_pair") > F.col("n")
-    looked_up = grams.join(pairs, ["context", "word"]).select(
-        "text_key", "n", (F.col("n_pair") - F.col("n")).alias("n_pair"), seen.alias("seen"),
-        F.when(seen, F.col("context")).otherwise(F.col("word")).alias("word"))
-    # The start of a text is a context as often as there are texts.
-    texts = rows.count()
-    scored = (looked_up.join(words, "word", "left").join(own, ["text_key", "word"], "left")
-              .withColumn("others", F.greatest(F.coalesce(F.col("n_word") - F.coalesce("n_own", F.lit(0)),
-                                                          F.lit(texts - 1)), F.lit(1)))
-              .withColumn("score", F.when(F.col("seen"), F.log(F.col("n_pair") / F.col("others")))
-                          .otherwise(F.log(F.lit(BACKOFF) * F.col("others") / F.lit(max(total, 1))))))
-    sums = scored.groupBy("text_key").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("score")).alias("s"))
-    return rows.select("id", "text_key").join(sums, "text_key", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("s", F.lit(0.0)).alias("log_score"), (F.col("s") / F.col("n_words")).alias("mean_log_score"))
+    id_type = docs.schema[id_col].dataType
+    layout = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("ids", T.ArrayType(id_type)),
+        T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("n_words", T.LongType()),
+        T.StructField("numbers", T.BinaryType()), T.StructField("hashes", T.ArrayType(T.LongType()))])
+    blocks = stored(keyed(docs, id_col, text_col).select("id", "text").mapInArrow(_blocks, layout), "text-blocks")
+    n_texts, n_words = blocks.agg(F.coalesce(F.sum(F.size("sizes")), F.lit(0)),
+                                  F.coalesce(F.sum("n_words"), F.lit(0))).first()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, row in zip(batch.column("ids"), _arrays(batch)):
+                sizes, scores = _score(row, n_texts, n_words)
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(scores)],
+                                                 names=["id", "n_words", "log_score"])
+
+    answered = blocks.join(_ngram_totals(blocks, n_words), "block", "left").select(
+        "ids", "sizes", "numbers", "hashes", F.coalesce("places", F.array().cast("array<int>")).alias("places"),
+        F.coalesce("totals", F.array().cast("array<long>")).alias("totals"))
+    scored = answered.mapInArrow(score, T.StructType([
+        T.StructField("id", id_type), T.StructField("n_words", T.LongType()),
+        T.StructField("log_score", T.DoubleType())]))
+    return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
+                         F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
