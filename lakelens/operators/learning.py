@@ -1,8 +1,9 @@
 """Learn the real-world type of a column extract from hand-labelled extracts.
 
 Every non-missing value of a file labelled with exactly one type is a
-training example of that type, weighted by its declared count on a log scale
-(``log1p``), so one very common value cannot outweigh the rest of a column.
+training example of that type, weighted by its declared count. When a file's
+values vote for its type, counts weigh on a log scale (``log1p``), so one very
+common value cannot outweigh the rest of a column.
 Values are featurised by their words, character trigrams and shape (digits
 and letters classed, hashed), and a multinomial naive Bayes model is fitted
 with Spark ML. A file's type is the label with the largest share of the
@@ -26,11 +27,11 @@ HASH_FEATURES = 1 << 15
 
 
 def training_rows(extracts: DataFrame) -> DataFrame:
-    """Non-missing extract values with their text and weight."""
+    """Non-missing extract values with their text, their count ``w`` and their ``vote``."""
+    count = F.greatest(F.coalesce(F.col("declared_count").cast("double"), F.lit(1.0)), F.lit(0.0))
     return (extracts.where(~is_missing(F.col("value")))
             .select("extract_file", "value", plain_form(F.col("value")).alias("text"),
-                    F.log1p(F.coalesce(F.col("declared_count").cast("double"), F.lit(1.0)))
-                    .alias("w")))
+                    count.alias("w"), F.log1p(count).alias("vote")))
 
 
 def single_labels(labels: DataFrame) -> DataFrame:
@@ -97,24 +98,24 @@ def predict_files(fitted: tuple[PipelineModel, list[str]], rows: DataFrame,
     """``(extract_file, predicted_type)`` for each file of ``rows``.
 
     Each label's score is its share of the file's probability mass (values
-    weighted as in training) plus, when ``rule_labels(value, label)`` is
+    weighted by ``vote``) plus, when ``rule_labels(value, label)`` is
     given, the share of the file's weight whose rule label it is (``other``
     aside). The rules can name types that no training file had.
     """
     model, labels = fitted
     scored = model.transform(_prepared(rows))
     names = F.array(*[F.lit(x) for x in labels])
-    probs = scored.select("extract_file", "w",
+    probs = scored.select("extract_file", "vote",
                           F.posexplode(vector_to_array("probability")).alias("k", "p"))
     model_votes = (probs.groupBy("extract_file", F.get(names, F.col("k")).alias("label"))
-                   .agg(F.sum(F.col("p") * F.col("w")).alias("s")))
+                   .agg(F.sum(F.col("p") * F.col("vote")).alias("s")))
     votes = model_votes
     if rule_labels is not None:
         ruled = (rows.join(rule_labels, "value")
                  .where(F.col("label") != "other")
-                 .groupBy("extract_file", "label").agg(F.sum("w").alias("s")))
+                 .groupBy("extract_file", "label").agg(F.sum("vote").alias("s")))
         votes = votes.unionByName(ruled)
-    totals = rows.groupBy("extract_file").agg(F.sum("w").alias("total"))
+    totals = rows.groupBy("extract_file").agg(F.sum("vote").alias("total"))
     shares = (votes.join(totals, "extract_file")
               .groupBy("extract_file", "label").agg(F.sum(F.col("s") / F.col("total")).alias("s")))
     w = Window.partitionBy("extract_file").orderBy(F.col("s").desc(), F.col("label"))

@@ -10,9 +10,10 @@ The profile store is a folder with three parts:
   profiled, with status and finish time.
 
 Partitions are overwritten dynamically, so profiling a dataset again replaces
-its profile and document and leaves the others alone. Datasets are profiled
-in batches of bounded total size; each finished batch is logged at once, so
-a rerun after a stop skips the datasets already done.
+its profile and document and leaves the others alone. The lake is read once:
+its value frequencies are written to the shared work folder by batch, and
+batches of bounded total size are profiled from there. Each finished batch is
+logged at once, so a rerun after a stop skips the datasets already done.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from lakelens.sources.tables import read_table
 
 # Total file bytes profiled per batch of datasets.
 DEFAULT_BATCH_BYTES = 8 * 1024 ** 3
+# File bytes whose value frequencies one task writes.
+SLICE_BYTES = 128 * 1024 ** 2
 
 RUN_LOG_SCHEMA = StructType([
     StructField("run_id", LongType(), False),
@@ -44,6 +47,8 @@ RUN_LOG_SCHEMA = StructType([
     StructField("status", StringType(), True),
 ])
 
+FREQUENCY_SCHEMA = "dataset_id string, column_pos int, value string, n long, batch int"
+
 
 def pending(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     """Datasets never profiled successfully (``new``) or changed since (``changed``).
@@ -143,11 +148,30 @@ def _batches(todo: list[tuple[str, int]], batch_bytes: int) -> list[list[str]]:
     return out
 
 
-def _profile_batch(datasets: DataFrame, lines: DataFrame, store: str, started: str) -> None:
+def _write_frequencies(datasets: DataFrame, lines: DataFrame, batches: DataFrame,
+                       path: str) -> None:
+    """Write the value frequencies and line counts of all batches, one folder per batch.
+
+    A batch is dealt to as many tasks as its size needs, by a hash of the
+    value, so a huge dataset is written by many tasks and no task opens files
+    of more than a few batches.
+    """
+    chosen = datasets.join(batches, "dataset_id", "left_semi")
+    freq = P.value_frequencies(L.lake_cells(chosen, lines)).join(batches, "dataset_id")
+    part = F.pmod(F.xxhash64("column_pos", "value"), F.col("slices"))
+    (freq.repartition("batch", part).drop("slices")
+     .write.partitionBy("batch").parquet(os.path.join(path, "frequencies")))
+    (L.dataset_row_counts(chosen, lines.select("dataset_id"))
+     .write.parquet(os.path.join(path, "row-counts")))
+
+
+def _profile_batch(datasets: DataFrame, freq: DataFrame, counts: DataFrame, store: str,
+                   started: str) -> None:
     """Profile some datasets and replace their profiles and documents, and no others."""
     # One row per column of the batch: checkpointed once, then written as
     # the flat profiles and as documents without reading the store back.
-    profiles = cut_lineage(profile_tables(datasets, lines))
+    profiles = cut_lineage(P.column_profiles(L.header_columns(datasets), freq, counts,
+                                             materialize=cut_lineage))
     (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(os.path.join(store, "profiles")))
     # The documents are grouped by dataset, so each dataset's document is
@@ -178,12 +202,27 @@ def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
     todo_df = (stale.unionByName(unstored).distinct().join(catalog, "dataset_id")
                .orderBy("dataset_id"))
     todo = [(r["dataset_id"], r["size_bytes"]) for r in todo_df.collect()]
-    for n, batch in enumerate(_batches(todo, batch_bytes)):
-        ids = datasets.sparkSession.createDataFrame([(x,) for x in batch], "dataset_id string")
-        ids = broadcast_when(ids, len(batch) <= 1_000_000)
+    batches = _batches(todo, batch_bytes)
+    if batches:
+        size = dict(todo)
+        rows = [(x, n, sum(size[y] or 0 for y in batch) // SLICE_BYTES + 1)
+                for n, batch in enumerate(batches) for x in batch]
+        numbered = spark.createDataFrame(rows, "dataset_id string, batch int, slices long")
+        work = fresh_work_path(spark, "lake-frequencies")
+        try:
+            _write_frequencies(datasets, lines, broadcast_when(numbered, len(rows) <= 1_000_000), work)
+        except Exception:
+            _log_runs(spark, store, [x for x, _ in todo], 0, started, "failed")
+            raise
+        freq = spark.read.schema(FREQUENCY_SCHEMA).parquet(os.path.join(work, "frequencies"))
+        counts = spark.read.parquet(os.path.join(work, "row-counts"))
+    for n, batch in enumerate(batches):
+        ids = broadcast_when(spark.createDataFrame([(x,) for x in batch], "dataset_id string"),
+                             len(batch) <= 1_000_000)
         try:
             _profile_batch(datasets.join(ids, "dataset_id", "left_semi"),
-                           lines.join(ids, "dataset_id", "left_semi"), store, started_text)
+                           freq.where(F.col("batch") == n).drop("batch"),
+                           counts.join(ids, "dataset_id", "left_semi"), store, started_text)
         except Exception:
             _log_runs(spark, store, batch, n, started, "failed")
             raise

@@ -9,6 +9,7 @@ from lakelens.operators import matching
 from lakelens.operators.semantic import semantic_type_counts
 from lakelens.plans import lake, profiling, requests, semantic
 from lakelens.session import checkpoint_root
+from lakelens.sources import lake as lake_source
 
 
 @pytest.fixture
@@ -20,7 +21,9 @@ def static_overwrite(spark):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
-def test_batches_keep_each_others_profiles(spark, tmp_path, static_overwrite):
+def test_batches_keep_each_others_profiles(spark, tmp_path, static_overwrite, monkeypatch):
+    reads, lake_cells = [], lake_source.lake_cells
+    monkeypatch.setattr(lake_source, "lake_cells", lambda *a: reads.append(a) or lake_cells(*a))
     day = dt.datetime(2025, 1, 1)
     datasets = spark.createDataFrame(
         [(f"00{n}", f"/lake/00{n}.tsv.gz", 10, day, "a\tb") for n in (71, 72)],
@@ -30,6 +33,7 @@ def test_batches_keep_each_others_profiles(spark, tmp_path, static_overwrite):
     got = profiling.run_lake_profile(spark, datasets, lines, runs, str(tmp_path), batch_bytes=1).collect()
     assert sorted((r.dataset_id, r.column_pos, r.n_empty) for r in got) == [
         ("0071", 1, 0), ("0071", 2, 0), ("0072", 1, 0), ("0072", 2, 1)]
+    assert len(reads) == 1  # both batches are profiled from one read of the lake
     assert {f for f in os.listdir(tmp_path / "documents") if "=" in f} == {"dataset_id=0071", "dataset_id=0072"}
 
 
