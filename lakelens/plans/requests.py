@@ -64,21 +64,30 @@ def _report(spark: SparkSession, root: str) -> DataFrame:
     return S.seasonal_report(_borough_seasons(spark, root))
 
 
-def seasonal_complaint_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def write_complaint_report(feed: DataFrame, out: str) -> DataFrame:
     """Complaint types ranked by count per borough, overall (``all``) and per season.
 
-    Each ranking is also written as text lines under ``<out>/rankings``, and
-    the number of feed rows read under ``<out>/rows_read``. ``out`` is by
-    default a new folder inside the session's checkpoint folder.
+    ``feed`` holds raw complaint rows. Each ranking is also written as text
+    lines under ``<out>/rankings``, and the number of feed rows read under
+    ``<out>/rows_read``.
     """
-    out = out or fresh_work_path(spark, "complaint-report")
-    report = cut_lineage(_report(spark, root))
+    events = parse(S.filter_by_area(feed)).select("complaint_type", "created_at", "borough")
+    report = cut_lineage(S.seasonal_report(S.with_season(S.with_calendar(events))))
     S.write_report_lines(S.report_lines(report), f"{out}/rankings")
-    (read_table(spark, root, "service_requests").agg(F.count(F.lit(1)).alias("rows_read"))
+    (feed.agg(F.count(F.lit(1)).alias("rows_read"))
      .write.mode("overwrite").json(f"{out}/rows_read"))
     return report
 
 
+def seasonal_complaint_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rank the complaints of the feed table under ``root`` (see ``write_complaint_report``).
+
+    ``out`` is by default a new folder inside the session's checkpoint folder.
+    """
+    return write_complaint_report(read_table(spark, root, "service_requests"),
+                                  out or fresh_work_path(spark, "complaint-report"))
+
+
 def ranked_text_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The report as ``<type>, <count>`` lines, also written as text per borough and season.
 

@@ -171,23 +171,34 @@ def semantic_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return SEM.semantic_type_counts(rows, classify_values(spark, root), ["extract_file"])
 
 
-def semantic_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def profile_extracts(manifest: DataFrame, extracts: DataFrame, vocab: DataFrame,
+                     names: DataFrame, cities: DataFrame, out: str) -> DataFrame:
     """Per listed extract and type, the number of values and cells.
 
-    One report per extract is also written as JSON lines, one per column in manifest
-    order, to ``out`` (by default a new folder inside the session's
-    checkpoint folder).
+    ``vocab``, ``names`` and ``cities`` are loaded word lists. One report per
+    extract is written to ``out`` as JSON lines in manifest order. Listed names
+    without rows are written to a new folder inside the session's checkpoint folder.
     """
-    rows = extract_frequencies(spark, root)
-    counts = SEM.semantic_type_counts(
-        rows, classify_values(spark, root),
-        ["manifest_pos", "extract_file", "dataset_id", "column_name"])
-    counts = cut_lineage(counts)
-    reports = SEM.semantic_reports(counts, ["manifest_pos", "extract_file", "dataset_id", "column_name"])
-    SEM.write_semantic_document(reports, out or fresh_work_path(spark, "semantic-profile"))
+    key = ["manifest_pos", "extract_file", "dataset_id", "column_name"]
+    rows, missing = X.extract_frequencies(manifest, extracts)
+    missing.write.parquet(fresh_work_path(extracts.sparkSession, "missing-extracts"))
+    labels = SEM.classify_values(cut_lineage(D.value_forms(extracts)), vocab, names, cities)
+    counts = cut_lineage(SEM.semantic_type_counts(rows, labels, key))
+    SEM.write_semantic_document(SEM.semantic_reports(counts, key), out)
     return counts
 
 
+def semantic_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Profile the extracts of the tables under ``root`` (see ``profile_extracts``).
+
+    ``out`` is by default a new folder inside the session's checkpoint folder.
+    """
+    return profile_extracts(read_table(spark, root, "extract_manifest"),
+                            read_table(spark, root, "column_extracts"), _vocab(spark, root),
+                            load_name_list(spark, root), load_gazetteer(spark, root),
+                            out or fresh_work_path(spark, "semantic-profile"))
+
+
 def semantic_profile_lake_columns(spark: SparkSession, root: str) -> DataFrame:
     """Real-world types of the cells of every lake column: values and cells per type.
 

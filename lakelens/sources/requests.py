@@ -8,7 +8,7 @@ the request times are parsed from ``MM/dd/yyyy hh:mm:ss a`` into wall-clock
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -60,3 +60,13 @@ def parse_service_requests(raw: DataFrame) -> DataFrame:
         "incident_address", "street_name", "city", "borough",
         F.col("latitude").cast("double").alias("latitude"),
         F.col("longitude").cast("double").alias("longitude"), "status")
+
+
+def read_request_file(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated complaint file with a header, as raw rows of strings.
+
+    Header names become column names in lower case with ``_`` for spaces:
+    ``Created Date`` is ``created_date``.
+    """
+    raw = spark.read.option("header", "true").option("sep", "\t").csv(path)
+    return raw.toDF(*[c.strip().lower().replace(" ", "_") for c in raw.columns])

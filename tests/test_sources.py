@@ -5,9 +5,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakelens.plans import requests, semantic
 from lakelens.sources import extracts as X
 from lakelens.sources import lake as L
 from lakelens.sources import vocab as V
+from lakelens.sources.requests import read_request_file
+
+REQUEST_FIELDS = ["unique_key", "created_date", "closed_date", "agency", "complaint_type", "descriptor",
+                  "location_type", "incident_zip", "incident_address", "street_name", "city", "status",
+                  "borough", "latitude", "longitude"]
 
 
 def _gz(path, text):
@@ -73,3 +79,26 @@ def test_word_list_files(spark, tmp_path):
     given = V.load_name_list(V.read_name_file(spark, names))
     assert sorted(r["term"] for r in given.collect()) == ["al", "quentin", "xiomara"]
     assert cities.where(F.col("term") == "").count() == 0
+
+
+def test_jobs_run_on_raw_files(spark, data_dir, tmp_path):
+    # Made-up extract and complaint files for the test.
+    _gz(f"{tmp_path}/extracts/ab12-cd34.Area.txt.gz", "BROOKLYN\t5\nzzzzzz\t2\n")
+    (tmp_path / "manifest.txt").write_text("ab12-cd34.Area.txt.gz\nab12-cd34.Missing.txt.gz\n")
+    root = f"{data_dir}/sf0.001"
+    counts = semantic.profile_extracts(
+        X.read_manifest(spark, f"{tmp_path}/manifest.txt"), X.read_extract_folder(spark, f"{tmp_path}/extracts"),
+        semantic.load_vocabulary(spark, root), semantic.load_name_list(spark, root),
+        semantic.load_gazetteer(spark, root), f"{tmp_path}/profile").collect()
+    assert {r.column_name for r in counts} == {"Area"} and sum(r.n_cells for r in counts) == 7
+    assert ("other", 2) in {(r.semantic_type, r.n_cells) for r in counts}
+    assert spark.read.json(f"{tmp_path}/profile").count() == 1
+
+    names = [f.replace("_", " ").title() for f in REQUEST_FIELDS]
+    row = dict.fromkeys(REQUEST_FIELDS, "null") | {"unique_key": "1", "created_date": "07/04/2018 12:00:00 AM",
+                                                  "complaint_type": "Noise", "borough": "QUEENS"}
+    (tmp_path / "feed.tsv").write_text("\n".join("\t".join(x) for x in (names, row.values())))
+    report = requests.write_complaint_report(read_request_file(spark, f"{tmp_path}/feed.tsv"), f"{tmp_path}/report")
+    assert {(r.borough, r.season, r.complaint_type, r.ct) for r in report.collect()} == {
+        ("QUEENS", "all", "Noise", 1), ("QUEENS", "summer", "Noise", 1)}
+    assert spark.read.json(f"{tmp_path}/report/rows_read").first().rows_read == 1
