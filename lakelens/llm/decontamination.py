@@ -1,9 +1,11 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
-Each window of a benchmark item is looked up by the word that is rarest in the
-corpus. Postings of these words, with their places, are the index. A posting
-less its word's place in the item gives the offset at which the item would lie
-in the document, and the neighbouring words are compared at that offset.
+Each window of a benchmark item is looked up by the words that are rarest in
+the corpus, one more than a near match may change, so that at least one of them
+is left in every near match. Postings of these words, with their places, are
+the index. A posting less its word's place in the item gives the offset at which
+the item would lie in the document, and the neighbouring words are compared at
+that offset.
 Everything runs as DataFrame expressions.
 """
 
@@ -39,8 +41,9 @@ def _agreeing(left: Column, right: Column) -> Column:
     return F.size(F.filter(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), lambda same: same))
 
 
-def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, window: int) -> DataFrame:
-    """The rarest word of every item window, with the words before and after it."""
+def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, window: int,
+             looked_up: int) -> DataFrame:
+    """The ``looked_up`` rarest words of every item window, with the words before and after each."""
     words = text_words(F.coalesce(benchmark[text_col].cast("string"), F.lit("")))
     items = (benchmark.select(benchmark[item_col].alias("item"), words.alias("body")).filter(F.size("body") > 0)
              .distinct())
@@ -51,12 +54,13 @@ def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str
               .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
               .join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi"))
     ahead = Window.partitionBy("item", "body").orderBy("place").rowsBetween(0, window - 1)
-    rarest = F.min(F.struct("n", "place", "term")).over(ahead)
-    # A word that the corpus lacks rules out every window it is in.
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "place", "term")).over(ahead)), 1, looked_up)
+    # A word that the corpus lacks is changed in every match, so it needs no
+    # other word in its stead.
     found = (terms.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
              .withColumn("rarest", rarest)
              .filter((F.col("place") == 0) | (F.col("place") <= F.size("body") - window))
-             .filter("rarest.n > 0")
+             .select("item", "body", F.explode("rarest").alias("rarest")).filter("rarest.n > 0")
              .select("item", "body", "rarest.term", "rarest.place").distinct())
     around = window - 1
     return found.select(
@@ -66,9 +70,11 @@ def _anchors(rows: DataFrame, benchmark: DataFrame, item_col: str, text_col: str
         F.slice("body", F.col("place") + 2, around).alias("after"))
 
 
-def _postings(rows: DataFrame, anchors: DataFrame, around: int) -> DataFrame:
+def _postings(rows: DataFrame, anchors: DataFrame, around: int, near_words: int) -> DataFrame:
     """Places of the looked-up words in the documents, with up to ``around`` words on both sides.
 
+    Places where too few words agree for any match are left out before their
+    words are copied, as common words have very many of them.
     Words beyond the item's ends are cut off; they are no mismatches.
     """
     words = (rows.select("id", "text_key", text_words(F.col("text")).alias("body"))
@@ -76,7 +82,13 @@ def _postings(rows: DataFrame, anchors: DataFrame, around: int) -> DataFrame:
     before = F.reverse(F.slice("body", F.greatest(F.col("at") + 1 - around, F.lit(1)),
                                F.least(F.col("at"), F.lit(around))))
     after = F.slice("body", F.col("at") + 2, around)
-    return words.join(F.broadcast(anchors), "term").select(
+    # Plain comparisons are compiled, unlike functions over arrays.
+    pairs = [pair for j in range(around) for pair in (
+        (F.get("body", F.col("at") - 1 - j), F.get("before", F.lit(j))),
+        (F.get("body", F.col("at") + 1 + j), F.get("after", F.lit(j))))]
+    agreeing = reduce(Column.__add__, [F.coalesce((a == b).cast("int"), F.lit(0)) for a, b in pairs], F.lit(1))
+    met = words.join(F.broadcast(anchors), "term").filter(agreeing >= F.least("least", F.lit(near_words)))
+    return met.select(
         "id", "text_key", "item", "at", "least", "before", "after",
         F.slice(before, 1, F.size("before")).alias("doc_before"),
         F.slice(after, 1, F.size("after")).alias("doc_after"))
@@ -91,18 +103,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``start`` and ``stop`` count words from 0, ``stop`` exclusive. Exact rows
     hold at least ``window`` consecutive words of the item (all of a shorter
     item). The others are near matches: at least ``near_words`` of the words
-    around the place stand at the same distance in the item.
+    around the place stand at the same distance in the item. No window of which
+    ``near_words`` words stand in place is missed.
 
     The looked-up words are broadcast in blocks of bounded size, so a large
     benchmark costs more passes and never more memory.
     """
     rows = keyed(docs, id_col, text_col)
-    anchors = stored(_anchors(rows, benchmark, item_col, item_text_col, window), "benchmark-anchors")
+    anchors = stored(_anchors(rows, benchmark, item_col, item_text_col, window,
+                              max(1, window - near_words + 1)), "benchmark-anchors")
     size = anchors.agg(F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(2 * size / MAX_BROADCAST_BYTES))
     index = reduce(DataFrame.unionByName, [
         _postings(rows, anchors if blocks == 1 else
-                  anchors.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block), window - 1)
+                  anchors.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block), window - 1, near_words)
         for block in range(blocks)])
     met = stored(index, "token-postings").select(
         "id", "text_key", "item", "at", "least",
