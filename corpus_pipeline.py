@@ -16,7 +16,7 @@ from lakelens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that the toxicity chain does not reject."""
-    chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"))
+    chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"), label_cols=("quality", "toxic"))
     return toxicity.toxicity_scores(docs, chain).filter(~F.col("toxicity.rejected")).select(docs.columns)
 
 

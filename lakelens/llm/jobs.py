@@ -81,7 +81,7 @@ def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Learn toxicity categories from the labelled documents and score every document."""
     docs = read_table(spark, root, "documents")
-    chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"))
+    chain = toxicity.fit_chain(docs, read_table(spark, root, "labels"), label_cols=("quality", "toxic"))
     return toxicity.toxicity_scores(docs.select("doc_id", "text"), chain).select(
         "doc_id", "toxicity.*", F.lit(chain.accuracy).alias("held_out_accuracy"))
 

@@ -1,14 +1,15 @@
 """Toxicity scores from a chain of linear classifiers.
 
-Categories are predicted in a fixed order, and each model also sees the
-probabilities of the categories before it. In training, these probabilities
-come from models that did not see the row, so later models learn how far the
-earlier ones can be trusted.
+Each category has a column of labels. They are predicted in the order given,
+and each model also sees the probabilities of the categories before it. In
+training, these probabilities come from models that did not see the row, so
+later models learn how far the earlier ones can be trusted.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,6 @@ from pyspark.sql import types as T
 
 from lakelens.llm.rows import map_texts, stored
 
-# Words that place a toxic text in a category; the last category is the hand label itself.
-CATEGORY_TERMS = {
-    "insult": ("idiot", "moron", "clown", "loser", "stupid"),
-    "contempt": ("worthless", "pathetic", "disgusting", "scum", "trash"),
-}
-OVERALL = "toxic"
-CATEGORIES = (*CATEGORY_TERMS, OVERALL)
-
 # Bounds of what training gathers: labelled rows, and words of the vocabulary.
 MAX_TRAINING_ROWS = 20_000
 MAX_VOCABULARY = 1 << 15
@@ -38,15 +31,18 @@ FOLDS = 3
 PRIOR = 2.0
 
 _WORDS = re.compile(r"\w+").findall
+# Stands for a label that a row lacks.
+UNKNOWN = -1.0
 _ROW = "fold int, features array<int>, labels array<double>, seen array<double>"
 
 
 class Chain(NamedTuple):
-    """A fitted chain.
+    """A fitted chain; the last of its ``categories`` decides the verdict.
 
     ``weights`` has a column per category: a row per word of ``vocabulary``,
     then the weights of the earlier categories, then the intercept.
     """
+    categories: tuple[str, ...]
     vocabulary: dict[str, int]
     weights: np.ndarray
     threshold: float
@@ -89,11 +85,14 @@ def fit_logistic(features: list[np.ndarray], seen: np.ndarray, label: np.ndarray
     return np.concatenate([ratio * weights[:width], weights[width:]])
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                   max_rows: int) -> tuple[DataFrame, dict[str, int]]:
+def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+                   label_cols: Sequence[str], max_rows: int) -> tuple[DataFrame, dict[str, int]]:
     """Word numbers and labels of the chosen rows, and the vocabulary that numbers them."""
-    chosen = (labels.select(labels[id_col].alias("id"), labels[label_col].cast("double").alias("label"))
-              .dropna().orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    known = [F.coalesce(labels[c].cast("double"), F.lit(UNKNOWN)) for c in label_cols]
+    # Rows with the last label come first, as only they can teach the verdict.
+    chosen = (labels.select(labels[id_col].alias("id"), F.array(*known).alias("labels"))
+              .dropna().filter(F.array_max("labels") > UNKNOWN)
+              .orderBy(F.element_at("labels", -1) == UNKNOWN, F.xxhash64("id"), "id").limit(max_rows))
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     rows = rows.join(F.broadcast(chosen), "id").limit(2 * max_rows)
 
@@ -108,45 +107,45 @@ def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     def number(batches):
         for batch in batches:
             words = batch.column("words").to_pylist()
-            label = batch.column("label").to_pylist()
-            labelled = [[y * any(t in w for t in terms) for terms in CATEGORY_TERMS.values()] + [y]
-                        for y, w in zip(label, map(set, words))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("fold"),
                  pa.array([[vocabulary[w] for w in text if w in vocabulary] for text in words], pa.list_(pa.int32())),
-                 pa.array(labelled, pa.list_(pa.float64())), pa.array([[]] * len(words), pa.list_(pa.float64()))],
+                 batch.column("labels"), pa.array([[]] * len(words), pa.list_(pa.float64()))],
                 names=["fold", "features", "labels", "seen"])
 
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int")
-    return stored(rows.select(fold.alias("fold"), "words", "label").mapInArrow(number, _ROW), "word-sets"), vocabulary
+    return stored(rows.select(fold.alias("fold"), "words", "labels").mapInArrow(number, _ROW), "word-sets"), vocabulary
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              label_col: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> Chain:
+              label_cols: Sequence[str] = ("toxic",), max_rows: int = MAX_TRAINING_ROWS) -> Chain:
     """Fit the chain on at most ``max_rows`` labelled rows, chosen by a hash of their id.
 
-    Rows with a null id or label are not used. Without labelled rows every
-    probability is one half and nothing is rejected. For each category, one
-    task per fold fits a model on the other folds and predicts its own; one
-    more fits the final model on all rows.
+    ``label_cols`` are columns of 0 and 1, a category each, in the order of the
+    chain; the last one decides the verdict. Rows with a null id are not used,
+    and a null label keeps its row out of that category's model only. Without
+    labelled rows every probability is one half and nothing is rejected.
+    For each category, one task per fold fits a model on the other folds and
+    predicts its own; one more fits the final model on all rows.
     """
-    rows, vocabulary = _training_rows(docs, labels, id_col, text_col, label_col, max_rows)
-    width, size = len(vocabulary), len(vocabulary) + len(CATEGORIES)
-    weights = np.zeros((size, len(CATEGORIES)))
-    for number, _ in enumerate(CATEGORIES):
+    rows, vocabulary = _training_rows(docs, labels, id_col, text_col, label_cols, max_rows)
+    width, size = len(vocabulary), len(vocabulary) + len(label_cols)
+    weights = np.zeros((size, len(label_cols)))
+    for number, _ in enumerate(label_cols):
         def fit(group: pd.DataFrame) -> pd.DataFrame:
             out = int(group["model"].iloc[0])
             label = np.array([x[number] for x in group["labels"]])
             seen = np.array([list(x) for x in group["seen"]]).reshape(len(group), number)
-            train = group["fold"].to_numpy() != out
+            held_out = group["fold"].to_numpy() == out
+            train = ~held_out & (label != UNKNOWN)
             features = group["features"].tolist()
             fitted = fit_logistic([f for f, t in zip(features, train) if t], seen[train], label[train], width)
             if out == FOLDS:
                 return pd.DataFrame({"fold": [-1], "features": [None], "labels": [None], "seen": [fitted.tolist()]})
-            rest = group[~train].drop(columns="model")
-            word_score = np.array([fitted[f.astype(np.int64)].sum() for f, t in zip(features, train) if not t])
-            chance = _sigmoid(word_score + seen[~train] @ fitted[width:-1] + fitted[-1])
-            return rest.assign(seen=[[*s, p] for s, p in zip(seen[~train].tolist(), chance.tolist())])
+            rest = group[held_out].drop(columns="model")
+            word_score = np.array([fitted[f.astype(np.int64)].sum() for f, t in zip(features, held_out) if t])
+            chance = _sigmoid(word_score + seen[held_out] @ fitted[width:-1] + fitted[-1])
+            return rest.assign(seen=[[*s, p] for s, p in zip(seen[held_out].tolist(), chance.tolist())])
 
         models = F.explode(F.array(*[F.lit(m) for m in range(FOLDS + 1)])).alias("model")
         step = stored(rows.select("*", models).groupBy("model").applyInPandas(fit, _ROW), "chain-step")
@@ -154,12 +153,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
             weights[:width + number, number] = found["seen"][:-1]
             weights[-1, number] = found["seen"][-1]
         rows = step.filter("fold >= 0")
-    return Chain(vocabulary, weights, *_best_threshold(rows))
+    return Chain(tuple(label_cols), vocabulary, weights, *_best_threshold(rows))
 
 
 def _best_threshold(rows: DataFrame) -> tuple[float, float]:
     """The overall threshold with the best accuracy on held-out probabilities, and that accuracy."""
-    bins = rows.groupBy(F.round(F.element_at("seen", -1), 2).alias("p")).agg(
+    bins = rows.filter(F.element_at("labels", -1) != UNKNOWN).groupBy(F.round(F.element_at("seen", -1), 2).alias("p")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.element_at("labels", -1)).alias("k")).collect()
     total = sum(r["n"] for r in bins)
     if not total:
@@ -179,19 +178,19 @@ def toxicity_scores(docs: DataFrame, chain: Chain, text_col: str = "text") -> Da
     of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
-    fields = [T.StructField(c, T.DoubleType()) for c in CATEGORIES] + [T.StructField("rejected", T.BooleanType())]
-    arrow = pa.struct([(c, pa.float64()) for c in CATEGORIES] + [("rejected", pa.bool_())])
+    fields = [T.StructField(c, T.DoubleType()) for c in chain.categories] + [T.StructField("rejected", T.BooleanType())]
+    arrow = pa.struct([(c, pa.float64()) for c in chain.categories] + [("rejected", pa.bool_())])
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        vocabulary, weights, threshold, _ = shared.value
+        categories, vocabulary, weights, threshold, _ = shared.value
         width, out = len(vocabulary), []
         for text in texts.to_pylist():
             words = distinct_words(text or b"")
             score = weights[[vocabulary[w] for w in words if w in vocabulary]].sum(axis=0) + weights[-1]
             chances: list[float] = []
-            for number in range(len(CATEGORIES)):
+            for number in range(len(categories)):
                 chances.append(float(_sigmoid(score[number] + np.dot(chances, weights[width:width + number, number]))))
-            out.append(dict(zip(CATEGORIES, chances)) | {"rejected": bool(words) and chances[-1] >= threshold})
+            out.append(dict(zip(categories, chances)) | {"rejected": bool(words) and chances[-1] >= threshold})
         return [pa.array(out, arrow)]
 
     return map_texts(docs.drop("toxicity"), text_col, [T.StructField("toxicity", T.StructType(fields))], work,
