@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm import (bpe, chat_format, decontamination, language_model, license_scan, near_duplicates,
-                          quality_rules, repeated_spans, secret_scan, toxicity)
+from lakelens.llm import (alignment, bpe, chat_format, decontamination, filter_audit, language_model, license_scan,
+                          near_duplicates, quality_rules, repeated_spans, secret_scan, toxicity)
 from lakelens.sources.tables import read_table
 
 
@@ -89,3 +89,16 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document by the word pairs of all the others."""
     return language_model.backoff_scores(read_table(spark, root, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two public tokenizers and weigh their links over the corpus."""
+    aligned = alignment.align_tokens(read_table(spark, root, "documents"), alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Count what five quality filters remove per source, in every order they could run in."""
+    masks = filter_audit.failure_masks(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return filter_audit.filter_interactions(masks)
