@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.types import integer_value, real_value, with_cell_types
+from lakelens.operators import columns as C
 from lakelens.operators import profile as P
 from lakelens.operators.headers import guess_header_types
 from lakelens.operators.headers import header_keys as keys_of_headers
@@ -100,6 +101,26 @@ def detect_reals(spark: SparkSession, root: str) -> DataFrame:
     return vals.where(F.col("real_value").isNotNull())
 
 
+def joinable_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of lake columns of two datasets where one holds at least 90 % of the other's values."""
+    datasets, lines = _lake(spark, root)
+    names = L.header_columns(datasets)
+    others = names.toDF("other_dataset_id", "other_column_pos", "other_column_name")
+    found = C.joinable_columns(L.lake_cells(datasets, lines))
+    return (found.join(names, P.COLUMN_KEY).join(others, ["other_dataset_id", "other_column_pos"])
+            .select("dataset_id", "column_pos", "column_name", "other_dataset_id", "other_column_pos",
+                    "other_column_name", "n_values", "n_shared", "share"))
+
+
+def value_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Different spellings of one value within a lake column, and the most common of them."""
+    texts = _typed(spark, root).where(F.col("data_type") == "Text").select(*P.COLUMN_KEY, "value", "n")
+    names = L.header_columns(_lake(spark, root)[0])
+    return (C.value_variants(texts).join(names, P.COLUMN_KEY)
+            .select("dataset_id", "column_pos", "column_name", "value", F.col("n").cast("bigint").alias("n"),
+                    "preferred"))
+
+
 def type_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Cells of each data type in every lake column."""
     return P.type_histogram(_typed(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.operators import cleaning, forecast
 from lakelens.operators import seasonal as S
 from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources.requests import parse_service_requests as parse
@@ -126,6 +127,61 @@ def requests_by_year_desc(spark: SparkSession, root: str) -> DataFrame:
                                                  F.col("unique_key"))
 
 
+def clean_service_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feed as a clean table of requests, each once, and return it.
+
+    ``<out>/requests`` holds the clean rows, ``<out>/set_aside`` the requests
+    without a usable creation time, as they were sent, and ``<out>/report`` how
+    many rows were read, dropped as re-sent copies, and set aside. A rerun
+    replaces all three. ``out`` is by default a new folder inside the session's
+    checkpoint folder.
+    """
+    out = out or fresh_work_path(spark, "clean-requests")
+    raw = read_table(spark, root, "service_requests")
+    once = cleaning.each_request_once(raw)
+    cleaning.clean_requests(once).write.mode("overwrite").parquet(f"{out}/requests")
+    cleaning.set_aside(once).write.mode("overwrite").parquet(f"{out}/set_aside")
+    clean, aside = spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/set_aside")
+    read, kept, put_aside = raw.count(), clean.count(), aside.count()
+    (spark.createDataFrame([(read, read - kept - put_aside, put_aside)],
+                           "rows_read long, copies_dropped long, set_aside long")
+     .coalesce(1).write.mode("overwrite").json(f"{out}/report"))
+    return clean
+
+
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean_requests(cleaning.each_request_once(read_table(spark, root, "service_requests")))
+
+
+def complaint_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Hours until complaints of each type are closed in each borough: the median and the slow tail."""
+    located = _clean(spark, root).where(F.col("borough").isNotNull())
+    return cleaning.response_times(located, {"median_hours": (1, 2), "p90_hours": (9, 10)})
+
+
+def complaint_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecast the latest year's complaints per borough, season and type from the years before.
+
+    Also writes the forecast of the year after (``<out>/next_year``), learned
+    from all years, the model of the latest year's forecast (``<out>/model``)
+    and its error beside that of repeating the year before (``<out>/errors``).
+    ``out`` is by default a new folder inside the session's checkpoint folder.
+    """
+    out = out or fresh_work_path(spark, "complaint-forecast")
+    requests = S.with_season(S.with_calendar(_clean(spark, root)))
+    counts = cut_lineage(forecast.yearly_counts(requests))
+    first, latest = counts.agg(F.min("year"), F.max("year")).first()
+    counts = counts.where(F.col("borough").isNotNull() & F.col("complaint_type").isNotNull())
+    if latest is None:
+        return forecast.predict(forecast.fit(counts, 0, 0))
+    forecast.fit(counts, first, latest).write.mode("overwrite").parquet(f"{out}/model")
+    model = spark.read.parquet(f"{out}/model")
+    forecast.errors(model, counts, latest).coalesce(1).write.mode("overwrite").json(f"{out}/errors")
+    next_year = forecast.predict(forecast.fit(counts, first, latest + 1))
+    next_year.write.mode("overwrite").parquet(f"{out}/next_year")
+    return forecast.predict(model)
+
+
 # Reference SQL (DuckDB) for the jobs above; the tests compare against it.
 _TIME_SQL = """CASE WHEN regexp_full_match({c},
                    '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 
 # The layout of request times: two-digit month and day, four-digit year,
 # hour 01-12, minutes and seconds, then AM or PM.
-TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+TIME_PATTERN = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 
 # The word that stands for a missing value in the feed.
 NULL_TOKEN = "null"
