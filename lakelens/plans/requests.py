@@ -9,6 +9,7 @@ from lakelens.operators import cleaning, forecast
 from lakelens.operators import seasonal as S
 from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources.requests import parse_service_requests as parse
+from lakelens.sources.requests import read_request_file
 from lakelens.sources.tables import read_table
 
 
@@ -17,6 +18,20 @@ def parse_service_requests(spark: SparkSession, root: str) -> DataFrame:
     return parse(read_table(spark, root, "service_requests"))
 
 
+def load_request_file(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Typed complaint rows of a tab-separated file or folder with headings.
+
+    Lines without a readable key are written as text to ``<out>/set_aside``,
+    and the number of lines read to ``<out>/rows_read``. ``out`` is by default
+    a new folder inside the session's checkpoint folder.
+    """
+    out = out or fresh_work_path(spark, "request-file")
+    raw = read_request_file(spark, path)
+    raw.where(F.col("unique_key").isNull()).select("line").write.mode("overwrite").text(f"{out}/set_aside")
+    raw.agg(F.count(F.lit(1)).alias("rows_read")).write.mode("overwrite").json(f"{out}/rows_read")
+    return parse(raw.where(F.col("unique_key").isNotNull()))
+
+
 def requests_in_boroughs(spark: SparkSession, root: str) -> DataFrame:
     """Key, type, time and borough of the complaints of the five boroughs."""
     return _in_boroughs(spark, root).select("unique_key", "complaint_type", "created_at", "borough")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.operators.sizing import broadcast_if_small
+from lakelens.sources.files import read_headed_files
 
 TAB = "\t"
 
@@ -149,40 +150,43 @@ def ragged_line_report(datasets: DataFrame, lines: DataFrame) -> tuple[DataFrame
     return summary, offenders
 
 
+def _within(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's path from ``folder`` on."""
+    start = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    return F.substring(path, F.instr(path, start) + len(start), F.length(path))
+
+
 def read_lake_folder(spark: SparkSession, folder: str,
                      glob: str = "*.gz") -> tuple[DataFrame, DataFrame]:
     """Build ``(datasets, lines)`` from a folder of gzip TSV files with headers.
 
-    File sizes and times come from the file listing (no content is read for
-    them). Gzip is not splittable, so each file is read whole by one task in
-    order: ``line_no`` counts the data lines of a file from 1 in file order,
-    and the first line of a file is its header.
+    ``line_no`` counts the data lines of a file from 1 in file order. A
+    dataset is named by its file name up to the first dot; files of one name
+    in several subfolders are named by their path in the folder instead.
+    Files without a header line are no datasets.
+    """
+    files, lines = read_headed_files(spark, folder, glob)
+    name, inside = dataset_name(F.col("path")), _within(spark, folder, F.col("path"))
+    paths = files.groupBy(name.alias("name")).agg(F.collect_set("path").alias("paths"))
+    clashing = paths.where(F.size("paths") > 1).select(F.explode("paths").alias("path"), F.lit(True).alias("clashes"))
+    names = files.select("path").join(clashing, "path", "left").select(
+        "path", F.when(F.col("clashes"), inside).otherwise(name).alias("dataset_id"))
+    names = broadcast_if_small(names, 2 * F.length("path"))
+    datasets = files.join(names, "path").select("dataset_id", F.col("path").alias("file_path"), "size_bytes",
+                                                "modified_at", "header")
+    return datasets, lines.join(names, "path").select("dataset_id", "line_no", "line")
+
+
+def read_folder_cells(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """Cells of every gzip TSV file of a folder: ``(path, line_pos, column_pos, column_name, value)``.
+
+    ``path`` is the file's path in the folder, so files of one name in two
+    subfolders stay apart, each with its own header. ``line_pos`` counts data
+    lines from 1; empty and repeated lines count. See :func:`lake_cells` for
+    missing and surplus fields.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", glob)
-               .option("recursiveFileLookup", "true")
-               .load(folder)
-               .select(F.col("path").alias("file_path"),
-                       F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
-    raw = (spark.read.option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", "true")
-           .text(folder)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.monotonically_increasing_id().alias("seq"), "value"))
-    # Files are read whole and in order, each inside one partition, so the
-    # ids of a file's lines are consecutive; the least id marks its header.
-    # This avoids a window keyed by file, which would put a huge file in one task.
-    first = raw.groupBy("file_path").agg(F.min("seq").alias("first_seq"))
-    numbered = (raw.join(broadcast_if_small(first, F.length("file_path") + 16), "file_path")
-                .withColumn("n", F.col("seq") - F.col("first_seq") + 1))
-    headers = numbered.where(F.col("n") == 1).select("file_path", F.col("value").alias("header"))
-    datasets = (listing.join(headers, "file_path", "left")
-                .select(dataset_name(F.col("file_path")).alias("dataset_id"), "file_path",
-                        "size_bytes", "modified_at",
-                        F.coalesce("header", F.lit("")).alias("header")))
-    lines = (numbered.where(F.col("n") > 1)
-             .select(dataset_name(F.col("file_path")).alias("dataset_id"),
-                     (F.col("n") - 1).cast("bigint").alias("line_no"),
-                     F.col("value").alias("line")))
-    return datasets, lines
+    files, lines = read_headed_files(spark, folder, glob)
+    cells = lake_cells(files.withColumnsRenamed({"path": "dataset_id"}).withColumn("file_path", F.col("dataset_id")),
+                       lines.withColumnRenamed("path", "dataset_id"))
+    return cells.select(_within(spark, folder, F.col("dataset_id")).alias("path"), F.col("line_no").alias("line_pos"),
+                        "column_pos", "column_name", "value")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakelens.sources.files import read_headed_files
+
 # The layout of request times: two-digit month and day, four-digit year,
 # hour 01-12, minutes and seconds, then AM or PM.
 TIME_PATTERN = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
@@ -25,6 +27,9 @@ REQUEST_COLUMNS = [
     "latitude", "longitude", "status"]
 
 
+RAW_TEXTS = ["created_date", "closed_date", *[c for c in REQUEST_COLUMNS[3:] if c not in ("latitude", "longitude")]]
+
+
 def parse_request_time(text: Column) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` into a ``TIMESTAMP_NTZ``; null if it does not fit.
 
@@ -63,10 +68,23 @@ def parse_service_requests(raw: DataFrame) -> DataFrame:
 
 
 def read_request_file(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated complaint file with a header, as raw rows of strings.
+    """Raw feed rows of a tab-separated complaint file or folder, compressed or not, with its ``line``.
 
-    Header names become column names in lower case with ``_`` for spaces:
-    ``Created Date`` is ``created_date``.
+    Columns are found by the headings of each file, whatever their order and
+    case: ``Created Date`` is ``created_date``. Further columns are ignored,
+    and a missing one is null. Quotes mean nothing, and text is kept exactly;
+    an empty field is null. So is a number that can't be read, the key included.
     """
-    raw = spark.read.option("header", "true").option("sep", "\t").csv(path)
-    return raw.toDF(*[c.strip().lower().replace(" ", "_") for c in raw.columns])
+    headings = F.transform(F.split("header", "\t", -1), lambda h: F.replace(F.lower(F.trim(h)), F.lit(" "), F.lit("_")))
+    fields = F.split("line", "\t", -1)
+
+    def field(name: str) -> Column:
+        at = F.array_position("headings", F.lit(name)).cast("int")
+        return F.when(at > 0, F.nullif(F.get("fields", at - 1), F.lit("")))
+
+    rows = read_headed_files(spark, path)[1].select("line", headings.alias("headings"), fields.alias("fields"))
+    key = field("unique_key")
+    return rows.select(
+        F.when(key.rlike(r"\A-?[0-9]+\z"), key.try_cast("bigint")).alias("unique_key"),
+        *[field(c).alias(c) for c in RAW_TEXTS],
+        *[field(c).try_cast("double").alias(c) for c in ("latitude", "longitude")], "line")

@@ -57,7 +57,7 @@ def read_gazetteer_file(spark, path: str) -> DataFrame:
     mapped to ``city`` and ``state_short``; other columns are kept renamed
     the same way (lowercase, spaces to ``_``).
     """
-    raw = spark.read.option("sep", "|").option("header", "true").csv(path)
+    raw = spark.read.options(sep="|", header="true", quote="", escape="").csv(path)
     return raw.toDF(*[c.strip().lower().replace(" ", "_") for c in raw.columns])
 
 

@@ -102,3 +102,37 @@ def test_jobs_run_on_raw_files(spark, data_dir, tmp_path):
     assert {(r.borough, r.season, r.complaint_type, r.ct) for r in report.collect()} == {
         ("QUEENS", "all", "Noise", 1), ("QUEENS", "summer", "Noise", 1)}
     assert spark.read.json(f"{tmp_path}/report/rows_read").first().rows_read == 1
+
+
+def test_request_file_by_headings(spark, tmp_path):
+    # Made-up complaint files for the test: columns in another order, quotes, a bad key, a short line.
+    head = "Borough\tUnique Key\tExtra\tComplaint Type\tCreated Date\tLatitude\tDescriptor"
+    lines = ['QUEENS\t7\tx\t"loud" music\t06/01/2019 12:00:00 PM\t40.5\t"open\t', "null\t007\t\tnull\t\tnorth\t  ",
+             "BRONX\tunknown\tx\ty\tz", "", "BRONX\t8"]
+    _gz(f"{tmp_path}/feed/b.tsv.gz", "\n".join([head, *lines]) + "\n")
+    (tmp_path / "feed/sub").mkdir()
+    (tmp_path / "feed/sub/a.tsv").write_text("unique_key\tStatus\n9\tOpen\n9\tOpen\n")
+    got = requests.load_request_file(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    columns = ["unique_key", "borough", "complaint_type", "latitude", "descriptor", "status"]
+    assert sorted(map(tuple, got.select(*columns).collect()), key=str) == [
+        (7, "QUEENS", '"loud" music', 40.5, '"open', None), (7, None, None, None, "  ", None),
+        (8, "BRONX", None, None, None, None), (9, None, None, None, None, "Open"), (9, None, None, None, None, "Open")]
+    assert got.where("created_at is not null").count() == 1
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/out/set_aside").collect()) == ["", lines[2]]
+    assert spark.read.json(f"{tmp_path}/out/rows_read").first().rows_read == 7
+
+
+def test_files_of_one_name_stay_apart(spark, tmp_path):
+    # Made-up lake files for the test.
+    root = f"{tmp_path}/my lake"
+    _gz(f"{root}/a/same.tsv.gz", "x\ty\n1\t2\n\n1\t2\n")
+    _gz(f"{root}/b/same.tsv.gz", "z\n5\t6\n")
+    _gz(f"{root}/b/other.tsv.gz", "z\n7\n")
+    cells = sorted(tuple(r) for r in L.read_folder_cells(spark, root).collect())
+    assert [c[:4] + (c[4] or "",) for c in cells] == [
+        ("a/same.tsv.gz", 1, 1, "x", "1"), ("a/same.tsv.gz", 1, 2, "y", "2"), ("a/same.tsv.gz", 2, 1, "x", ""),
+        ("a/same.tsv.gz", 2, 2, "y", ""), ("a/same.tsv.gz", 3, 1, "x", "1"), ("a/same.tsv.gz", 3, 2, "y", "2"),
+        ("b/other.tsv.gz", 1, 1, "z", "7"), ("b/same.tsv.gz", 1, 1, "z", "5")]
+    datasets, lines = L.read_lake_folder(spark, root)
+    assert {r.dataset_id for r in datasets.collect()} == {"a/same.tsv.gz", "b/same.tsv.gz", "other"}
+    assert L.lake_cells(datasets, lines).count() == len(cells)
