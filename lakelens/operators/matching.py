@@ -101,15 +101,35 @@ def _pieces(df: DataFrame, text: str, edits: Column, keep: list[str]) -> DataFra
 
 
 def _grams(df: DataFrame, text: str, lengths: list[int], keep: list[str]) -> DataFrame:
-    """Distinct substrings of ``text`` of the given lengths, one row each."""
-    out = None
-    for q in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - q + 1, F.lit(0)))
-        part = (df.select(*keep, text, F.explode(starts).alias("_p"))
-                .where(F.col("_p") >= 1)
-                .select(*keep, text, F.col(text).substr(F.col("_p"), F.lit(q)).alias("_gram")))
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    """Distinct substrings of ``text`` of the given lengths, one row each.
+
+    Repeats are dropped within the row, so nothing is shuffled here.
+    """
+    def of_length(q: int) -> Column:
+        starts = F.when(F.length(text) >= q, F.sequence(F.lit(1), F.length(text) - q + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda p: F.col(text).substr(p, F.lit(q)))
+
+    grams = F.array_distinct(F.concat(*map(of_length, lengths)))
+    return df.select(*keep, text, F.explode(grams).alias("_gram"))
+
+
+def _candidates(left: DataFrame, right: DataFrame, forms: DataFrame, terms: DataFrame, groups: list[str],
+                small: bool, check: Column) -> DataFrame:
+    """``(_v, *groups, term)`` of the values and terms that share a gram.
+
+    A small dictionary is broadcast, the texts stay where they are, and only
+    pairs that pass ``check`` are kept. Else only hashes travel with the grams,
+    the texts are joined to the pairs found, and the caller's score or
+    containment test is the check.
+    """
+    pair = ["_v", *groups, "term"]
+    if small:
+        return left.join(F.broadcast(right), "_gram").where(check).select(*pair).distinct()
+    value, term = F.xxhash64("_v").alias("_value_id"), F.xxhash64("term", *groups).alias("_term_id")
+    ids = (left.select(value, "_gram").join(right.select(term, "_gram"), "_gram")
+           .select("_value_id", "_term_id").distinct())
+    return (ids.join(forms.select("_v", value), "_value_id")
+            .join(terms.select(*groups, "term", term), "_term_id").select(*pair).distinct())
 
 
 def containing_pairs(values: DataFrame, terms: DataFrame, form: str = "plain",
@@ -122,19 +142,17 @@ def containing_pairs(values: DataFrame, terms: DataFrame, form: str = "plain",
     """
     groups = groups or []
     forms = values.select(F.col(form).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    pieces = _pieces(terms.select(*groups, "term").distinct(), "term", F.lit(0), groups)
+    dic = terms.select(*groups, "term").distinct()
+    pieces = _pieces(dic, "term", F.lit(0), groups)
     small, lengths = info or dictionary_info(terms)
     if not lengths:
         return forms.select(F.col("_v").alias(form), *[F.lit(None).cast("string").alias(g)
                                                       for g in groups],
                             F.lit(None).cast("string").alias("term")).limit(0)
     grams = _grams(forms, "_v", lengths, [])
-    pieces = broadcast_when(pieces, small)
-    hits = (grams.join(pieces, "_gram")
-            .where(F.instr(F.col("_v"), F.col("term")) > 0)
-            .select(F.col("_v").alias(form), *groups, "term")
-            .distinct())
-    return hits
+    contains = F.instr(F.col("_v"), F.col("term")) > 0
+    return (_candidates(grams, pieces, forms, dic, groups, small, contains).where(contains)
+            .withColumnRenamed("_v", form))
 
 
 def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str = "plain",
@@ -157,28 +175,24 @@ def fuzzy_pairs(values: DataFrame, terms: DataFrame, threshold: int, form: str =
     # built without first scanning the values for the lengths in use.
     v_pieces = _pieces(forms, "_v", max_edits(F.length("_v"), threshold), [])
     small, lengths = info or dictionary_info(terms)
-    t_grams = broadcast_when(_grams(dic, "term", list(range(1, GRAM + 1)), groups), small)
-    cands = [(v_pieces.join(t_grams, "_gram")
-              .where((F.length("_v") <= F.length("term"))
-                     & (F.instr(F.col("term"), F.col("_piece")) > 0))
-              .select("_v", *groups, "term"))]
+    t_grams = _grams(dic, "term", list(range(1, GRAM + 1)), groups)
+    shorter = F.length("_v") <= F.length("term")
+    cands = [_candidates(v_pieces, t_grams, forms, dic, groups, small,
+                         shorter & (F.instr(F.col("term"), F.col("_piece")) > 0)).where(shorter)]
     # Direction 2: the term is the shorter string.
     t_pieces = _pieces(dic, "term", max_edits(F.length("term"), threshold), groups)
     if lengths:
         # A low threshold cuts terms into pieces shorter than any whole term.
         lengths = sorted(r["n"] for r in t_pieces.select(F.length("_gram").alias("n")).distinct().collect() if r["n"])
         v_grams = _grams(forms, "_v", lengths, [])
-        two = (v_grams.join(broadcast_when(t_pieces, small), "_gram")
-               .where((F.length("term") < F.length("_v"))
-                      & (F.instr(F.col("_v"), F.col("_piece")) > 0))
-               .select("_v", *groups, "term"))
-        cands.append(two)
+        cands.append(_candidates(v_grams, t_pieces, forms, dic, groups, small,
+                                 ~shorter & (F.instr(F.col("_v"), F.col("_piece")) > 0)).where(~shorter))
     pairs = cands[0] if len(cands) == 1 else cands[0].unionByName(cands[1])
     pairs = pairs.distinct()
-    shorter = F.least(F.length("_v"), F.length("term"))
+    least = F.least(F.length("_v"), F.length("term"))
     contained = (F.instr(F.col("_v"), F.col("term")) > 0) | (F.instr(F.col("term"), F.col("_v")) > 0)
     score = F.when(contained, F.lit(100)).when(
-        max_edits(shorter, threshold) == 0, F.lit(0)).otherwise(
+        max_edits(least, threshold) == 0, F.lit(0)).otherwise(
         partial_score(F.col("_v"), F.col("term")))
     return (pairs.select("_v", *groups, "term", score.alias("score"))
             .where(F.col("score") > threshold)

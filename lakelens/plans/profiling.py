@@ -34,8 +34,9 @@ from lakelens.session import cut_lineage, fresh_work_path, path_exists
 from lakelens.sources import lake as L
 from lakelens.sources.tables import read_table
 
-# Total file bytes profiled per batch of datasets.
-DEFAULT_BATCH_BYTES = 8 * 1024 ** 3
+# File bytes profiled per batch of datasets and core of the cluster: a larger
+# lake on a larger cluster needs no more batches.
+BATCH_BYTES_PER_CORE = 4 * 1024 ** 3
 # File bytes whose value frequencies one task writes.
 SLICE_BYTES = 128 * 1024 ** 2
 
@@ -134,6 +135,12 @@ def _log_runs(spark: SparkSession, store: str, batch: list[str], number: int,
      .parquet(os.path.join(store, "runs")))
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """File bytes that one batch should hold on this cluster."""
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return BATCH_BYTES_PER_CORE * tasks
+
+
 def _batches(todo: list[tuple[str, int]], batch_bytes: int) -> list[list[str]]:
     """Group dataset ids into batches of about ``batch_bytes`` file bytes."""
     out, cur, size = [], [], 0
@@ -183,13 +190,16 @@ def _profile_batch(datasets: DataFrame, freq: DataFrame, counts: DataFrame, stor
 
 def run_lake_profile(spark: SparkSession, datasets: DataFrame, lines: DataFrame,
                      earlier_runs: DataFrame, store: str,
-                     batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+                     batch_bytes: int | None = None) -> DataFrame:
     """Profile the pending datasets into ``store`` and return every stored profile.
 
     A dataset is profiled when ``pending`` lists it (using the earlier runs
     and this store's own run log) or when the store has no profile for it.
-    Only the list of dataset ids and sizes reaches the driver.
+    Only the list of dataset ids and sizes reaches the driver. Datasets are
+    profiled in batches, so that a stopped run keeps what it finished; a batch
+    holds ``batch_bytes`` of files, by default as much as suits the cluster.
     """
+    batch_bytes = batch_bytes or default_batch_bytes(spark)
     started = dt.datetime.now().replace(microsecond=0)
     started_text = started.isoformat(sep=" ")
     log = _run_log(spark, store)

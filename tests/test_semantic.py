@@ -1,6 +1,7 @@
 """Detectors, dictionary joins and the rule cascade on made-up word lists."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,8 +91,9 @@ def _lev(a, b):
     return prev[-1]
 
 
+@pytest.mark.parametrize("small", [True, False])
 @pytest.mark.parametrize("threshold", [70, 90])
-def test_blocked_fuzzy_join_equals_all_pairs(spark, threshold):
+def test_blocked_joins_equal_all_pairs(spark, threshold, small):
     rng = random.Random(7)
     alphabet = "abcde "
     terms = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 24))) for _ in range(60)})
@@ -100,8 +102,23 @@ def test_blocked_fuzzy_join_equals_all_pairs(spark, threshold):
     vdf = spark.createDataFrame([(v,) for v in values], "plain string")
     tdf = spark.createDataFrame([(t,) for t in terms], "term string")
     got = {(r["plain"], r["term"]): r["score"]
-           for r in M.fuzzy_pairs(vdf, tdf, threshold, "plain").collect()}
+           for r in M.fuzzy_pairs(vdf, tdf, threshold, "plain", info=(small, [1, 2, 3])).collect()}
     assert got == _brute([v for v in values if v], terms, threshold)
+    inside = M.containing_pairs(vdf, tdf, "plain", info=(small, [1, 2, 3]))
+    assert sorted(map(tuple, inside.collect())) == [(v, t) for v in values for t in terms if t in v]
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_no_shuffle_carries_a_gram_with_its_text(spark, small):
+    values = spark.createDataFrame([("x" * 2000 + str(i),) for i in range(20)], "plain string")
+    terms = spark.createDataFrame([("blue",), ("x7",), ("xxxxxxxx19",)], "term string")
+    for pairs in (M.containing_pairs(values, terms, "plain", info=(small, [2, 3])),
+                  M.fuzzy_pairs(values, terms, 90, "plain", info=(small, [2, 3]))):
+        plan = pairs._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert shuffled and not any("_gram#" in x and ("_v#" in x or "term#" in x) for x in shuffled)
+        assert {tuple(r)[:2] for r in pairs.collect()} == {("x" * 2000 + "7", "x7"), ("x" * 2000 + "19", "xxxxxxxx19")}
 
 
 def test_score_expression(spark):
