@@ -50,7 +50,7 @@ NOTICES = (
 
 # Words an alignment may drift by, for words added or lost inside a notice.
 DRIFT = 3
-# Rarest words looked up per template, and the share of them that must agree.
+# Rarest words of a notice looked up among those that a file holds, and the share of them that must agree.
 RARE_WORDS = 6
 AGREEING = 0.5
 
@@ -65,7 +65,7 @@ def words(data: bytes) -> list[bytes]:
 
 
 class Template(NamedTuple):
-    """A phrase or notice as words; a notice also has key phrases at their places."""
+    """A phrase or notice as words; a notice also has mandatory key phrases at their places."""
     label: str
     words: list[bytes]
     keys: tuple[tuple[int, list[bytes]], ...]
@@ -86,47 +86,63 @@ def templates() -> tuple[list[Template], list[Template]]:
 
 
 class Index:
-    """Postings of the rarest words of every template."""
+    """Postings of the words of every template, by how rare they are in the corpus."""
 
     def __init__(self, frequency: dict[bytes, int]):
         self.phrases, self.notices = templates()
-        self.postings: dict[bytes, list[tuple[bool, int, int]]] = defaultdict(list)
-        self.looked_up = []
-        for exact, group in ((True, self.phrases), (False, self.notices)):
-            for number, template in enumerate(group):
-                rare = sorted(set(template.words), key=lambda w: (frequency.get(w, 0), w))
-                rare = set(rare[:1 if exact else RARE_WORDS])
-                for place, word in enumerate(template.words):
-                    if word in rare:
-                        self.postings[word].append((exact, number, place))
-                if not exact:
-                    self.looked_up.append(sum(w in rare for w in template.words))
+
+        def rarest_first(template: Template) -> list[bytes]:
+            return sorted(set(template.words), key=lambda w: (frequency.get(w, 0), w))
+
+        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for number, phrase in enumerate(self.phrases):
+            word = rarest_first(phrase)[0]
+            self.postings[word] += [(number, place) for place, w in enumerate(phrase.words) if w == word]
+        self.rarest = [rarest_first(notice) for notice in self.notices]
+        self.mandatory = [frozenset(w for _, key in notice.keys for w in key) for notice in self.notices]
+        self.wanted = frozenset(self.postings).union(*self.rarest)
 
     def scan(self, text: list[bytes]) -> tuple[list[tuple[int, int, str]], list[str], float]:
         """Phrase places ``(start, end, label)``, labels of verified notices, and the best match share."""
-        found, votes = set(), Counter()
-        postings = self.postings
-        for at in [i for i, word in enumerate(text) if word in postings]:
-            for exact, number, place in postings[text[at]]:
-                start = at - place
-                if not exact:
-                    votes[number, start] += 1
-                elif start >= 0:
-                    phrase = self.phrases[number]
+        held, found = self.wanted.intersection(text), set()
+        # A notice is looked up by the rarest of its words that this file holds.
+        notices = {n: set([w for w in words if w in held][:RARE_WORDS])
+                   for n, words in enumerate(self.rarest) if self.mandatory[n] <= held}
+        sought = held.intersection(self.postings).union(*notices.values())
+        places = defaultdict(list)
+        for at, word in enumerate(text) if sought else ():
+            if word in sought:
+                places[word].append(at)
+        for word in held.intersection(self.postings):
+            for number, place in self.postings[word]:
+                phrase = self.phrases[number]
+                for start in (at - place for at in places[word] if at >= place):
                     if text[start:start + len(phrase.words)] == phrase.words:
                         found.add((start, start + len(phrase.words), phrase.label))
         labels, score = set(), 1.0 if found else 0.0
-        for number, start in votes:
-            near = sum(votes.get((number, start + d), 0) for d in range(-DRIFT, DRIFT + 1))
-            notice = self.notices[number]
-            if near >= AGREEING * self.looked_up[number] and all(
-                    any(text[max(0, start + place + d):][:len(key)] == key for d in range(-DRIFT, DRIFT + 1))
-                    for place, key in notice.keys if start + place + DRIFT >= 0):
-                labels.add(notice.label)
-                here = set(text[max(0, start - DRIFT):start + len(notice.words) + DRIFT])
-                score = max(score, sum(w in here for w in notice.words) / len(notice.words))
+        for number, rare in notices.items():
+            share = self._aligned(self.notices[number], rare, places, text)
+            if share:
+                labels.add(self.notices[number].label)
+                score = max(score, share)
         return sorted(found), sorted(labels), score
 
+    @staticmethod
+    def _aligned(notice: Template, rare: set[bytes], places: dict[bytes, list[int]], text: list[bytes]) -> float:
+        """Share of the notice's words near the best place where its rare words and all key phrases agree."""
+        sought = [(place, word) for place, word in enumerate(notice.words) if word in rare]
+        votes = Counter(at - place for place, word in sought for at in places[word])
+        best = 0.0
+        for start in votes:
+            near = sum(votes.get(start + d, 0) for d in range(-DRIFT, DRIFT + 1))
+            if near >= AGREEING * len(sought) and all(
+                    any(text[at:at + len(key)] == key
+                        for at in range(max(0, start + place - DRIFT), start + place + DRIFT + 1))
+                    for place, key in notice.keys):
+                here = set(text[max(0, start - DRIFT):max(0, start + len(notice.words) + DRIFT)])
+                best = max(best, sum(w in here for w in notice.words) / len(notice.words))
+        return best
+
 
 def word_frequency(rows: DataFrame, text_col: str) -> dict[bytes, int]:
     """In how many texts of the corpus each licence word occurs.

@@ -39,10 +39,11 @@ def text_measures(rows: DataFrame, text_col: str = "text") -> DataFrame:
         F.length(F.array_join("\0words", "")).cast("long").alias("word_chars"),
         (F.length("\0text") - F.length(F.regexp_replace("\0text", r"[#*$%&|<>]+", F.lit("")))).cast("long")
         .alias("n_symbols"),
+        F.size("\0lines").cast("long").alias("n_lines"),
         (F.size("\0lines") - F.size(F.array_distinct("\0lines"))).cast("long").alias("n_dup_lines"),
         F.transform(starts, lambda i: F.xxhash64(F.slice("\0words", i, REPEAT_WINDOW))).alias("\0windows"))
     return _with_repeated_words(rows, kept + [F.col(c) for c in
-                                              ("n_words", "word_chars", "n_symbols", "n_dup_lines")])
+                                              ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")])
 
 
 def _with_repeated_words(rows: DataFrame, kept: list[Column]) -> DataFrame:
@@ -87,7 +88,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(docs[id_col].alias("id"), docs[host_col].alias("host"), docs[text_col].alias("text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    against = failed | (5 * F.col("n_symbols") > F.col("word_chars")) | (2 * F.col("n_dup_lines") > F.col("n_words"))
+    against = failed | (5 * F.col("n_symbols") > F.col("word_chars")) | (2 * F.col("n_dup_lines") > F.col("n_lines"))
     marks = stored(text_measures(rows).withColumn("base_failed", failed).withColumn("failed", against),
                    "quality-marks")
     bad = judge_hosts(marks, host_limit).filter("bad").select(F.col("host").alias("bad_host"), "rate")

@@ -21,9 +21,8 @@ from pyspark.sql import types as T
 
 from lakelens.llm.rows import map_texts, stored
 
-# Bounds of what training gathers: labelled rows, and words of the vocabulary.
+# Bound of what training gathers. The vocabulary follows from it: words of at least MIN_TEXTS of these rows.
 MAX_TRAINING_ROWS = 20_000
-MAX_VOCABULARY = 1 << 15
 MIN_TEXTS = 3
 FOLDS = 3
 # Texts of each class that every word is assumed to occur in besides the real
@@ -94,14 +93,14 @@ def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
               .dropna().filter(F.array_max("labels") > UNKNOWN)
               .orderBy(F.element_at("labels", -1) == UNKNOWN, F.xxhash64("id"), "id").limit(max_rows))
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    rows = rows.join(F.broadcast(chosen), "id").limit(2 * max_rows)
+    rows = rows.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("labels").alias("labels"))
 
     def split(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([sorted(distinct_words(t)) for t in texts.to_pylist()], pa.list_(pa.string()))]
 
     rows = stored(map_texts(rows, "text", [T.StructField("words", T.ArrayType(T.StringType()))], split), "labelled")
     common = (rows.select(F.explode("words").alias("word")).groupBy("word").count()
-              .filter(F.col("count") >= MIN_TEXTS).orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY))
+              .filter(F.col("count") >= MIN_TEXTS).select("word").orderBy("word"))
     vocabulary = {r["word"]: i for i, r in enumerate(common.collect())}
 
     def number(batches):
@@ -121,6 +120,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
               label_cols: Sequence[str] = ("toxic",), max_rows: int = MAX_TRAINING_ROWS) -> Chain:
     """Fit the chain on at most ``max_rows`` labelled rows, chosen by a hash of their id.
 
+    Of rows that share an id, the least text is used, with its least labels.
+
     ``label_cols`` are columns of 0 and 1, a category each, in the order of the
     chain; the last one decides the verdict. Rows with a null id are not used,
     and a null label keeps its row out of that category's model only. Without
