@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.operators import cleaning, forecast
+from lakelens.operators import cleaning, forecast, recurrence
 from lakelens.operators import seasonal as S
 from lakelens.session import cut_lineage, fresh_work_path
 from lakelens.sources.requests import parse_service_requests as parse
@@ -197,6 +197,21 @@ def complaint_forecast(spark: SparkSession, root: str, out: str | None = None) -
     return forecast.predict(model)
 
 
+def complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints each agency opened, closed and still had open on every day of the feed."""
+    return recurrence.daily_backlog(_clean(spark, root))
+
+
+def repeat_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Problems that keep coming back: complaints of one type at one address within 30 days of each other."""
+    return recurrence.repeat_series(_clean(spark, root))
+
+
+def complaint_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Areas in which a complaint type has at least twice its share of all complaints."""
+    return recurrence.hotspots(_clean(spark, root))
+
+
 # Reference SQL (DuckDB) for the jobs above; the tests compare against it.
 _TIME_SQL = """CASE WHEN regexp_full_match({c},
                    '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
