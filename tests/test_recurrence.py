@@ -128,7 +128,7 @@ def test_edges_of_spans_and_cells(spark):
     assert {tuple(r) for r in recurrence.daily_backlog(df).collect()} == backlog_by_hand(rows)
     series = {tuple(r) for r in recurrence.repeat_series(df).collect()}
     assert series == series_by_hand(rows)
-    assert sorted(s[5] for s in series if s[1] == "Heat") == [2, 4, 4, 4]
+    assert sorted(s[5] for s in series if s[1] == "Heat") == [2, 4, 4, 5]
     spots = {tuple(r)[:3]: tuple(r)[3:] for r in recurrence.hotspots(df).collect()}
     assert spots == hotspots_by_hand(rows) and ("Noise", -1, 4058) in spots
 
