@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.types import integer_value, real_value, with_cell_types
 from lakelens.operators import columns as C
+from lakelens.operators import dependencies as D
 from lakelens.operators import profile as P
 from lakelens.operators.headers import guess_header_types
 from lakelens.operators.headers import header_keys as keys_of_headers
@@ -121,6 +122,32 @@ def value_variants(spark: SparkSession, root: str) -> DataFrame:
                     "preferred"))
 
 
+def composite_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sets of columns that together identify every row of a lake dataset."""
+    datasets, lines = _lake(spark, root)
+    names = L.gz_datasets(datasets).select("dataset_id", "header_names")
+    return (D.composite_keys(L.lake_rows(datasets, lines)).join(names, "dataset_id")
+            .select("dataset_id", F.array_join(F.col("columns").cast("array<string>"), ",").alias("column_positions"),
+                    F.transform("columns", lambda p: F.get("header_names", p - 1)).alias("column_names"),
+                    F.size("columns").alias("set_size")))
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose value settles another's, in every lake dataset and in the city gazetteer."""
+    datasets, lines = _lake(spark, root)
+    cities = read_table(spark, root, "city_gazetteer")
+    city_id = F.lit("city_gazetteer").alias("dataset_id")
+    rows = L.lake_rows(datasets, lines).select("dataset_id", "cells").unionByName(
+        cities.select(city_id, F.array(*[F.col(c).cast("string") for c in cities.columns]).alias("cells")))
+    names = L.header_columns(datasets).unionByName(spark.createDataFrame(
+        [("city_gazetteer", i, c) for i, c in enumerate(cities.columns, 1)],
+        "dataset_id string, column_pos int, column_name string"))
+    others = names.toDF("dataset_id", "other_column_pos", "other_column_name")
+    return (D.column_dependencies(rows).join(names, P.COLUMN_KEY).join(others, ["dataset_id", "other_column_pos"])
+            .select("dataset_id", "column_pos", "column_name", "other_column_pos", "other_column_name",
+                    "n_rows", "n_exceptions", "exception_share"))
+
+
 def type_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Cells of each data type in every lake column."""
     return P.type_histogram(_typed(spark, root))

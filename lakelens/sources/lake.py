@@ -102,6 +102,18 @@ def lake_cells(datasets: DataFrame, lines: DataFrame) -> DataFrame:
                     F.nullif(F.col("cell.fields"), F.lit("")).alias("value")))
 
 
+def lake_rows(datasets: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per line with its cells in header order: ``(dataset_id, line_no, cells)``.
+
+    Cells are those of :func:`lake_cells`.
+    """
+    fields = F.split("line", TAB, -1)
+    cells = F.transform("header_names", lambda _, i: F.nullif(F.get("fields", i), F.lit("")))
+    return (lines.select("dataset_id", "line_no", "line").join(_headers_for_join(datasets), "dataset_id")
+            .select("dataset_id", "line_no", "header_names", fields.alias("fields"))
+            .select("dataset_id", "line_no", cells.alias("cells")))
+
+
 def dataset_row_counts(datasets: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines and header columns per dataset; 0 lines for header-only files.
 
