@@ -8,6 +8,8 @@ accept forms such as ``1d`` or ``0x1p3`` that are not numbers here.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ REAL_PATTERN = rf"^{_WS}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_WS
 DATE_LAYOUTS = ["Y-m-d", "d.m.Y", "Ym", "d-m-Y", "m-d-Y", "m/d/Y", "d/m/Y", "d m Y",
                 "m d Y", "d/m", "m/d", "d-m", "m-d", "d m", "m d"]
 
+# The layouts that give year, month and day.
+FULL_DATE_LAYOUTS = [layout for layout in DATE_LAYOUTS if set("Ymd") <= set(layout)]
+
 # Year used by layouts without a year.
 DEFAULT_YEAR = 1900
 
@@ -132,6 +137,20 @@ def with_date_candidate(df: DataFrame, value_col: str, out_col: str,
                            F.when(F.col("_sig").isNotNull(), picks).alias(out_col))
 
 
+def date_in_layout(value: Column, layout: str) -> Column:
+    """The real day a value names in one of ``FULL_DATE_LAYOUTS``, else null."""
+    sep, order = _layout_spec(layout)
+    fields = [f"([0-9]{{{min(_WIDTHS[f])},{max(_WIDTHS[f])}}})" for f in order]
+    pattern = r"\A" + (f"{_WS}+" if sep == " " else re.escape(sep)).join(fields) + r"\z"
+    y, m, d = [F.regexp_extract(value, pattern, order.index(f) + 1).try_cast("int") for f in "Ymd"]
+    return F.when(value.rlike(pattern), F.when(_is_real_day(y, m, d), F.make_date(y, m, d)))
+
+
+def is_padded_number(value: Column) -> Column:
+    """Whether a value starts like a number with a zero before another digit, as codes such as ``007`` do."""
+    return value.rlike(rf"\A{_WS}*[+-]?0[0-9]")
+
+
 def integer_value(value: Column) -> Column:
     """Parsed ``DECIMAL(38,0)`` of an integer cell, else null."""
     digits = F.regexp_extract(value, INTEGER_PATTERN, 1)

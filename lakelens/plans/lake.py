@@ -16,6 +16,7 @@ from lakelens.operators import profile as P
 from lakelens.operators.headers import guess_header_types
 from lakelens.operators.headers import header_keys as keys_of_headers
 from lakelens.operators.sketches import approx_distinct, heavy_values
+from lakelens.operators.typed_tables import write_typed_tables
 from lakelens.session import fresh_work_path
 from lakelens.sources import lake as L
 from lakelens.sources.tables import read_table
@@ -148,6 +149,14 @@ def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
                     "n_rows", "n_exceptions", "exception_share"))
 
 
+def typed_lake_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every lake dataset as a table with typed columns, and tell each column's type and misfits.
+
+    ``out`` is by default a new folder inside the session's checkpoint folder.
+    """
+    return write_typed_tables(*_lake(spark, root), out or fresh_work_path(spark, "typed-tables"))
+
+
 def type_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Cells of each data type in every lake column."""
     return P.type_histogram(_typed(spark, root))
