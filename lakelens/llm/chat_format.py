@@ -67,3 +67,30 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     return (hashed.join(kept, "conv", "left_semi").withColumn("part", part).groupBy("conv", "part")
             .agg(F.count(F.lit(1)).alias("n_turns"), F.array_join(F.transform(lines, lambda t: t.line), "").alias("rendered"))
             .select(F.col("conv.id").alias(conv_col), "part", "n_turns", "rendered"))
+
+
+def collapse_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", messages_col: str = "messages") -> DataFrame:
+    """Keep one snapshot of every chat that no other snapshot continues, and count those it stands for.
+
+    Each row holds a whole chat so far, as a list of messages with ``role`` and
+    ``text``. A snapshot continues another if it has more messages and begins
+    with all of the other's. Of equal snapshots the least id stays. Nulls equal
+    nulls but not empty text, a null message equals one without role and text,
+    and null or empty lists are ignored. Ids must be filled and unique.
+
+    Returns the rows that stay, with all their columns, and ``n_snapshots``: how
+    many snapshots have exactly these messages or an earlier part of them.
+    Messages travel as digests, so no text is shuffled until the rows are known.
+    """
+    digests = F.transform(messages_col, lambda m: F.md5(F.to_json(F.struct(
+        m["role"].alias("role"), m["text"].alias("text")))))
+    turns = snapshots.select(F.col(id_col).alias("conv"), F.posexplode(digests).alias("turn", "text"))
+    parts = stored(_prefix_hashes(turns.withColumn("role", F.lit(""))), "chat-snapshots").select(
+        "conv", "a", "b", "place", "n_turns")
+    key = ["a", "b", "place"]
+    lists = stored(parts.where("place = n_turns").groupBy(*key)
+                   .agg(F.min("conv").alias("conv"), F.count(F.lit(1)).alias("n")), "chat-lists")
+    last = lists.join(parts.where("place < n_turns").select(*key).distinct(), key, "left_anti").select("conv")
+    counts = (parts.join(last, "conv", "left_semi").join(lists.drop("conv"), key)
+              .groupBy("conv").agg(F.sum("n").alias("n_snapshots")))
+    return snapshots.join(counts.withColumnRenamed("conv", id_col), id_col)

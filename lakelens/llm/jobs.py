@@ -78,6 +78,13 @@ def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
     return chat_format.maximal_conversations(read_table(spark, root, "conversations"))
 
 
+def whole_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Recover each help-desk chat once from a log that stores it again after every turn."""
+    found = chat_format.collapse_snapshots(read_table(spark, root, "chat_snapshots"))
+    return found.select("snapshot_id", F.col("logged_at").cast("timestamp_ntz").alias("logged_at"), "messages",
+                        "n_snapshots")
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Learn toxicity categories from the labelled documents and score every document."""
     docs = read_table(spark, root, "documents")
