@@ -1,6 +1,7 @@
 """Fingerprints, tokenizer alignment and the filter audit against brute force on rows made up here."""
 
 import collections
+import hashlib
 import itertools
 import random
 import re
@@ -78,6 +79,19 @@ def test_alignment_matches_whole_text_encoding(texts, monkeypatch):
     got = alignment.link_support(alignment.align_tokens(texts(rows), files))
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    packed = alignment.link_support(alignment.align_tokens(texts(rows), files, compact=True))
+    digests = [(*r[:5], r[5] and hashlib.sha256(r[5].encode()).hexdigest(), *r[6:]) for r in expected]
+    assert packed.columns == ["groups_sha256" if c == "groups" else c for c in got.columns]
+    assert sorted(map(tuple, packed.collect()), key=str) == sorted(digests, key=str)
+
+
+def test_words_used_once_are_forgotten_first(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 8)
+    tools = alignment.Aligner(*alignment.read_tokenizers())
+    first = tools.texts([b"often so often so ka lo mi tu ke le me"])
+    tools.texts([b"other"])
+    assert sorted(tools.number) == ["often", "other", "so"]
+    assert tools.texts([b"often so often so ka lo mi tu ke le me"]) == first
 
 
 def test_forgotten_words_are_aligned_again(monkeypatch):
