@@ -119,3 +119,11 @@ def test_rules_of_the_lake(spark, root):
     rows = lake.column_dependencies(spark, root).select(
         "dataset_id", "column_pos", "other_column_pos", "n_rows", "n_exceptions", "exception_share").collect()
     assert len(rows) == len(set(rows)) and {tuple(r) for r in rows} == rules_by_hand(tables) != set()
+
+
+def test_unrelated_columns_are_refuted_by_some_values(spark):
+    rows = spark.createDataFrame([("d", [str(i % 200), str(i % 200 // 10), str(i * 7919 % 1009)]) for i in range(4000)],
+                                 "dataset_id string, cells array<string>")
+    pairs = spark.createDataFrame([("d", 1, 2, 0), ("d", 1, 3, 100)],
+                                  "dataset_id string, column_pos int, other_column_pos int, most long")
+    assert [tuple(r) for r in D._refuted(rows, pairs).collect()] == [("d", 1, 3)]
