@@ -5,7 +5,8 @@
   a few kilobytes per column and task.
 - ``heavy_values``: mergeable Misra-Gries summaries. Each task counts its own
   cells and keeps at most ``k`` counters per column (subtracting the
-  ``(k+1)``-th largest count); the summaries are summed per value. A value's
+  ``(k+1)``-th largest count). When it holds many counters, it sends their
+  summary and starts another. The summaries are summed per value. A value's
   estimate is never above its count and at most
   ``N / (k + 1)`` below it, where ``N`` is the column's non-null cells.
 """
@@ -25,6 +26,8 @@ DISTINCT_RSD = 0.01
 
 # Counters kept per column by the heavy-value summaries (error <= N / (k + 1)).
 HEAVY_COUNTERS = 2000
+# Counters a task gathers before it sends their summary.
+HELD_COUNTERS = 300_000
 # Reported values: estimate at least this share of the column's cells.
 HEAVY_SHARE = 0.0075
 
@@ -51,7 +54,12 @@ def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def _local_summaries(k: int):
+def _local_summaries(k: int, held: int):
+    def summary(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        local = (pd.concat(parts, ignore_index=True)
+                 .groupby(KEY + ["value"], sort=False)["c"].sum().reset_index())
+        return _reduce(local, k).astype({"c": "int64", "column_pos": "int32"})
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
         for pdf in batches:
@@ -59,10 +67,11 @@ def _local_summaries(k: int):
             if len(pdf):
                 parts.append(pdf.groupby(KEY + ["value"], sort=False).size()
                              .rename("c").reset_index())
+            if sum(map(len, parts)) >= held:
+                yield summary(parts)
+                parts = []
         if parts:
-            local = (pd.concat(parts, ignore_index=True)
-                     .groupby(KEY + ["value"], sort=False)["c"].sum().reset_index())
-            yield _reduce(local, k).astype({"c": "int64", "column_pos": "int32"})
+            yield summary(parts)
     return summarise
 
 
@@ -70,12 +79,12 @@ def heavy_values(cells: DataFrame, k: int = HEAVY_COUNTERS,
                  share: float = HEAVY_SHARE) -> DataFrame:
     """Values holding at least ``share`` of a column's cells, with estimated counts.
 
-    Per-task summaries keep at most ``k`` values per column, so the shuffle
-    carries at most ``k`` rows per column and task whatever the data size.
+    A summary keeps at most ``k`` values per column, and a task holds the
+    counters of one summary at a time, however many cells it reads.
     """
     summaries = cells.select(*KEY, "value").mapInPandas(
-        _local_summaries(k), "dataset_id string, column_pos int, value string, c long")
-    # Each task's counters undercount a value by at most that task's cut, and
+        _local_summaries(k, HELD_COUNTERS), "dataset_id string, column_pos int, value string, c long")
+    # Each summary's counters undercount a value by at most that summary's cut, and
     # the cuts sum to at most N / (k + 1); the summed counters are therefore
     # already within the bound, and no per-column gathering is needed.
     est = summaries.groupBy(*KEY, "value").agg(F.sum("c").alias("est_n"))

@@ -2,8 +2,10 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from lakelens.operators import sketches
 from lakelens.plans import lake, requests, streams
 
 
@@ -61,6 +63,15 @@ def test_heavy_value_bounds(spark, sf001):
             assert abs(est[key] - r["n"]) <= 0.001 * big_n
 
 
+def test_heavy_value_summaries_stay_small():
+    batches = [pd.DataFrame({"dataset_id": "d", "column_pos": 1, "value": ["often"] * 50 + [f"{i}-{j}" for j in range(50)]})
+               for i in range(40)]
+    sent = list(sketches._local_summaries(10, 200)(iter(batches)))
+    assert len(sent) == 10 and max(map(len, sent)) <= 10
+    counted = sum(s.loc[s["value"] == "often", "c"].sum() for s in sent)
+    assert 2000 - 4000 / 11 <= counted <= 2000
+
+
 def test_frequent_value_window_is_limited(spark, sf001):
     plan = lake.frequent_values(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
