@@ -121,6 +121,22 @@ def test_no_shuffle_carries_a_gram_with_its_text(spark, small):
         assert {tuple(r)[:2] for r in pairs.collect()} == {("x" * 2000 + "7", "x7"), ("x" * 2000 + "19", "xxxxxxxx19")}
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_long_values_are_searched_in_bounded_parts(spark, small):
+    rng = random.Random(5)
+    terms = sorted({"".join(rng.choice("abcd") for _ in range(rng.randint(3, 14))) for _ in range(12)})
+    values = ["".join(rng.choice("abcd") for _ in range(n)) for n in (13, 14, 15, 113, 114, 115, 214, 215, 700)]
+    values += ["x" * n + t for t, n in zip(terms, range(95, 107))]
+    vdf = spark.createDataFrame([(v,) for v in values], "plain string")
+    tdf = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {(r["plain"], r["term"]): r["score"] for r in M.fuzzy_pairs(vdf, tdf, 70, "plain", info=(small, [3])).collect()}
+    assert got == _brute(values, terms, 70)
+    inside = M.containing_pairs(vdf, tdf, "plain", info=(small, [3])).collect()
+    assert sorted(map(tuple, inside)) == sorted((v, t) for v in values for t in terms if t in v)
+    parts = M._parts(vdf.withColumnRenamed("plain", "_v"), 14)
+    assert parts.agg(F.max(F.length("_part"))).first()[0] == M.PART + 14
+
+
 def test_score_expression(spark):
     df = spark.createDataFrame([("schenectedy", "schenectady"), ("blu", "blue"), ("", "x"),
                                 ("abc", "xxabcxx")], "a string, b string")
