@@ -68,3 +68,8 @@ def test_year_order(spark, sf001):
     known = [y for y in years if y is not None]
     assert known == sorted(known, reverse=True)
     assert all(y is None for y in years[len(known):])
+
+
+def test_request_times_are_matched_once():
+    read = str(parse_request_time(F.col("t"))).lower()
+    assert read.count("rlike") == 1 and "regexp_extract" not in read
