@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelens.functions.forms import strip
+
 # Whitespace that is stripped around numbers (as ``str.isspace`` sees it).
 _WS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
@@ -107,7 +109,9 @@ def with_date_candidate(df: DataFrame, value_col: str, out_col: str,
               .join(shapes, F.col("_vsig") == F.col("_sig"), "left"))
     run_together = F.array(F.substring(value, 1, 4), F.substring(value, 5, 2))
     has_sep = value.rlike("[^0-9]")
-    digits = F.when(has_sep, F.split(value, "[^0-9]+", -1)).otherwise(run_together)
+    # Values without a date's shape, such as long texts, are not split.
+    digits = F.when(F.col("_sig").isNotNull(),
+                    F.when(has_sep, F.split(value, "[^0-9]+", -1)).otherwise(run_together))
     staged = staged.select(
         *df.columns, "_sig", *[f"_{a}{k}" for k in range(_MAX_CANDIDATES)
                                for a in ("l", "iy", "im", "id")],
@@ -140,10 +144,12 @@ def with_date_candidate(df: DataFrame, value_col: str, out_col: str,
 def date_in_layout(value: Column, layout: str) -> Column:
     """The real day a value names in one of ``FULL_DATE_LAYOUTS``, else null."""
     sep, order = _layout_spec(layout)
-    fields = [f"([0-9]{{{min(_WIDTHS[f])},{max(_WIDTHS[f])}}})" for f in order]
+    fields = ["((?!0000)[0-9]{4})" if f == "Y" else "([0-9]{1,2})" for f in order]
     pattern = r"\A" + (f"{_WS}+" if sep == " " else re.escape(sep)).join(fields) + r"\z"
     y, m, d = [F.regexp_extract(value, pattern, order.index(f) + 1).try_cast("int") for f in "Ymd"]
-    return F.when(value.rlike(pattern), F.when(_is_real_day(y, m, d), F.make_date(y, m, d)))
+    # The day's midnight is null for a day that no calendar has.
+    midnight = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    return F.when(value.rlike(pattern), midnight.cast("date"))
 
 
 def is_padded_number(value: Column) -> Column:
@@ -153,14 +159,12 @@ def is_padded_number(value: Column) -> Column:
 
 def integer_value(value: Column) -> Column:
     """Parsed ``DECIMAL(38,0)`` of an integer cell, else null."""
-    digits = F.regexp_extract(value, INTEGER_PATTERN, 1)
-    return F.when(value.rlike(INTEGER_PATTERN), digits.cast("decimal(38,0)"))
+    return F.when(value.rlike(INTEGER_PATTERN), strip(value).try_cast("decimal(38,0)"))
 
 
 def real_value(value: Column) -> Column:
     """Nearest double of a finite real cell, else null."""
-    text = F.regexp_extract(value, REAL_PATTERN, 1)
-    parsed = text.cast("double")
+    parsed = strip(value).try_cast("double")
     finite = ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
     return F.when(value.rlike(REAL_PATTERN), F.when(finite, parsed))
 

@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelens.operators import typed_tables as T
 from lakelens.plans import lake
@@ -106,3 +107,11 @@ def test_tables_of_the_lake(spark, data_dir, tmp_path, name):
                       for c in columns.get((dataset, h.column_pos), [])] for h in heads])
         table = spark.read.parquet(f"{tmp_path}/tables/{dataset}")
         assert sorted(map(repr, rows)) == sorted(repr(tuple(r)) for r in table.collect())
+
+
+def test_dates_take_each_field_once(spark):
+    days = {"2020-02-29": dt.date(2020, 2, 29), "2019-02-29": None, "0000-01-01": None, "0001-1-1": dt.date(1, 1, 1), "2019-13-01": None}
+    day = T.typed_value(F.col("day"), "DATE", "Y-m-d")
+    rows = spark.createDataFrame([(d,) for d in days], "day string").select("day", day.alias("read")).collect()
+    assert {r.day: r.read for r in rows} == days
+    assert str(day).lower().count("regexp_extract") == 3
