@@ -91,6 +91,14 @@ def test_clean_table_rerun_replaces_its_output(spark, sf001, clean_rows, tmp_pat
     assert report["rows_read"] == report["copies_dropped"] + report["set_aside"] + len(clean_rows)
 
 
+def test_copies_are_dropped_once_for_all_results(spark, sf001, monkeypatch):
+    seen = []
+    clean = cleaning.clean_requests
+    monkeypatch.setattr(cleaning, "clean_requests", lambda once: seen.append(once) or clean(once))
+    requests.clean_service_requests(spark, sf001)
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_response_times_match_sorted_durations(spark, sf001, clean_rows):
     groups = collections.defaultdict(list)
     for r in clean_rows:
