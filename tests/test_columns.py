@@ -40,6 +40,17 @@ def test_joinable_columns_match_all_pairs(spark, min_share):
     assert C.joinable_columns(df.limit(0)).count() == 0
 
 
+def test_joinable_columns_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(C, "GROUP_COLUMNS", 3)
+    monkeypatch.setattr(C, "PAIRS_TOGETHER", 5)
+    cells = [(f"d{i % 4}", i, f"v{v}") for i in range(20) for v in range(40) if (v * 7 + i) % 23 > i % 3]
+    got = C.joinable_columns(spark.createDataFrame(cells, "dataset_id string, column_pos int, value string"))
+    expected = brute_joinable(cells)
+    assert expected and found(got) == expected
+    # Shared values are counted in place: no row is made for a value and a pair of columns.
+    assert not re.search(r"\bvalue#", got._jdf.queryExecution().analyzed().toString())
+
+
 def test_joinable_lake_columns(spark, sf001):
     cells = [tuple(r) for r in lake.lake_cells(spark, sf001).select("dataset_id", "column_pos", "value").collect()]
     got = lake.joinable_columns(spark, sf001)
