@@ -42,9 +42,6 @@ _DATE_SHAPE = rf"^[0-9]+(([-./]|{_WS}+)[0-9]+){{0,2}}$"
 # Widths a field may have: a four-digit year, one- or two-digit month and day.
 _WIDTHS = {"Y": (4,), "m": (1, 2), "d": (1, 2)}
 
-# Most layouts that can share one shape; e.g. ``dd/dd/dddd`` is m/d/Y or d/m/Y.
-_MAX_CANDIDATES = 3
-
 
 def _layout_spec(layout: str) -> tuple[str, str]:
     """Separator and field order of a layout: ``m/d/Y`` -> ``("/", "mdY")``."""
@@ -90,55 +87,29 @@ def with_date_candidate(df: DataFrame, value_col: str, out_col: str,
     real day, in integer arithmetic, and the first one is built into a date.
     Run-together layouts (``Ym``) take fixed-width fields from the start.
     """
-    layouts = layouts or DATE_LAYOUTS
-    table = _shape_table(layouts)
-    if max(len(v) for v in table.values()) > _MAX_CANDIDATES:
-        raise ValueError("too many layouts share one shape")
-    rows = []
-    for sig, cands in table.items():
-        padded = cands + [("", 0, 0, 0)] * (_MAX_CANDIDATES - len(cands))
-        rows.append((sig, *[x for cand in padded for x in cand]))
-    schema = "_sig string, " + ", ".join(
-        f"_l{k} string, _iy{k} int, _im{k} int, _id{k} int" for k in range(_MAX_CANDIDATES))
     # The shape table has one row per shape the layouts allow (a few dozen),
     # so broadcasting it is bounded by the layout list, not by the data.
-    shapes = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+    shapes = F.broadcast(df.sparkSession.createDataFrame(
+        list(_shape_table(layouts or DATE_LAYOUTS).items()),
+        "_sig string, _layouts array<struct<layout: string, y: int, m: int, d: int>>"))
     value = F.col(value_col)
     sig = F.regexp_replace(F.regexp_replace(value, "[0-9]", "d"), f"{_WS}+", " ")
     staged = (df.select("*", F.when(value.rlike(_DATE_SHAPE), sig).alias("_vsig"))
               .join(shapes, F.col("_vsig") == F.col("_sig"), "left"))
     run_together = F.array(F.substring(value, 1, 4), F.substring(value, 5, 2))
-    has_sep = value.rlike("[^0-9]")
-    # Values without a date's shape, such as long texts, are not split.
-    digits = F.when(F.col("_sig").isNotNull(),
-                    F.when(has_sep, F.split(value, "[^0-9]+", -1)).otherwise(run_together))
-    staged = staged.select(
-        *df.columns, "_sig", *[f"_{a}{k}" for k in range(_MAX_CANDIDATES)
-                               for a in ("l", "iy", "im", "id")],
-        *[F.get(digits, F.lit(i)).try_cast("int").alias(f"_v{i + 1}") for i in range(3)])
-
-    def field(slot: Column, default: int) -> Column:
-        return (F.when(slot == 1, F.col("_v1")).when(slot == 2, F.col("_v2"))
-                .when(slot == 3, F.col("_v3")).otherwise(F.lit(default)))
-
-    # One projection resolves each candidate's year, month and day to plain
-    # columns; the next checks them, so no expression is repeated inline.
-    resolved = staged.select(
-        *df.columns, "_sig",
-        *[c for k in range(_MAX_CANDIDATES) for c in (
-            field(F.col(f"_iy{k}"), DEFAULT_YEAR).alias(f"_y{k}"),
-            field(F.col(f"_im{k}"), 0).alias(f"_m{k}"),
-            field(F.col(f"_id{k}"), 1).alias(f"_d{k}"),
-            F.col(f"_l{k}"))])
-    picks = None
-    for k in range(_MAX_CANDIDATES):
-        y, m, d = F.col(f"_y{k}"), F.col(f"_m{k}"), F.col(f"_d{k}")
-        ok = (F.col(f"_l{k}") != "") & F.coalesce(_is_real_day(y, m, d), F.lit(False))
-        hit = F.struct(F.make_date(y, m, d).alias("date_value"),
-                       F.col(f"_l{k}").alias("layout"))
-        picks = F.when(ok, hit) if picks is None else picks.when(ok, hit)
-    return resolved.select(*df.columns,
-                           F.when(F.col("_sig").isNotNull(), picks).alias(out_col))
+    fields = F.when(value.rlike("[^0-9]"), F.split(value, "[^0-9]+", -1)).otherwise(run_together)
+
+    def day(c: Column) -> Column:
+        y, m, d = [F.coalesce(F.get("_fields", c[slot] - 1), F.lit(default))
+                   for slot, default in (("y", DEFAULT_YEAR), ("m", 0), ("d", 1))]
+        return F.struct(F.when(_is_real_day(y, m, d), F.make_date(y, m, d)).alias("date_value"),
+                        c["layout"].alias("layout"))
+
+    # Values without a date's shape, such as long texts, are not split. Checking the layouts as a
+    # list keeps the generated code short enough for the JVM to compile it.
+    found = F.filter(F.transform("_layouts", day), lambda hit: hit["date_value"].isNotNull())
+    return (staged.withColumn("_fields", F.when(F.col("_sig").isNotNull(), fields.cast("array<int>")))
+            .select(*df.columns, F.get(found, F.lit(0)).alias(out_col)))
 
 
 def date_in_layout(value: Column, layout: str) -> Column:

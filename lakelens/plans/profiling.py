@@ -177,8 +177,9 @@ def _profile_batch(datasets: DataFrame, freq: DataFrame, counts: DataFrame, stor
     """Profile some datasets and replace their profiles and documents, and no others."""
     # One row per column of the batch: checkpointed once, then written as
     # the flat profiles and as documents without reading the store back.
+    # A dataset's rows lie together, so that its profile is one file.
     profiles = cut_lineage(P.column_profiles(L.header_columns(datasets), freq, counts,
-                                             materialize=cut_lineage))
+                                             materialize=cut_lineage).repartition("dataset_id"))
     (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(os.path.join(store, "profiles")))
     # The documents are grouped by dataset, so each dataset's document is

@@ -37,6 +37,21 @@ def test_batches_keep_each_others_profiles(spark, tmp_path, static_overwrite, mo
     assert {f for f in os.listdir(tmp_path / "documents") if "=" in f} == {"dataset_id=0071", "dataset_id=0072"}
 
 
+def test_each_profile_is_one_file(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        day = dt.datetime(2025, 1, 1)
+        datasets = spark.createDataFrame(
+            [(x, f"/lake/{x}.tsv.gz", 10, day, "\t".join("abcdefgh")) for x in "xyz"],
+            "dataset_id string, file_path string, size_bytes long, modified_at timestamp, header string")
+        lines = spark.createDataFrame([(x, 1, "1\t2") for x in "xyz"], "dataset_id string, line_no long, line string")
+        runs = spark.createDataFrame([], "dataset_id string, finished_at timestamp_ntz, status string")
+        assert profiling.run_lake_profile(spark, datasets, lines, runs, str(tmp_path)).count() == 24
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [len(list((tmp_path / "profiles" / f"dataset_id={x}").glob("*.parquet"))) for x in "xyz"] == [1, 1, 1]
+
+
 def test_low_threshold_keeps_matches_of_short_pieces(spark):
     values = spark.createDataFrame([("xtoyt",), ("toytx",)], "plain string")
     terms = spark.createDataFrame([("toyt",), ("wxyz",)], "term string")
