@@ -26,6 +26,8 @@ from lakelens.llm.rows import map_texts
 
 # Pieces of text remembered per worker; when full, the memory starts afresh.
 REMEMBERED = 400_000
+# Pairs of neighbouring tokens remembered in the same way.
+REMEMBERED_PAIRS = 500_000
 _NEVER = 1 << 60
 # Python counts these as white space when splitting; Unicode does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -72,6 +74,7 @@ class WordBpe:
                 self.automaton.add_word(self._marked(token), (len(self._marked(token)), i))
         self.automaton.make_automaton()
         self.known: dict[str, bytes] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def _marked(self, token: str) -> str:
         """A token's letters, the last one shifted out of range if it ends a word."""
@@ -107,12 +110,23 @@ class WordBpe:
         word = word[:-1] + chr(ord(word[-1]) + 512)
         last: list[int | None] = [None] * len(word)
         width = [0] * len(word)
-        apart = self._apart
+        neighbours = self.neighbours
+        if len(neighbours) >= REMEMBERED_PAIRS:
+            neighbours.clear()
         for end, (size, token) in self.automaton.iter(word):
             if last[end] is None:
                 before = end - size
-                if before < 0 or (last[before] is not None and apart(last[before], token)):
-                    last[end], width[end] = token, size
+                if before >= 0:
+                    left = last[before]
+                    if left is None:
+                        continue
+                    pair = left << 32 | token
+                    apart = neighbours.get(pair)
+                    if apart is None:
+                        apart = neighbours[pair] = self._apart(left, token)
+                    if not apart:
+                        continue
+                last[end], width[end] = token, size
         ids, at = [], len(word) - 1
         while at >= 0:
             ids.append(last[at])
