@@ -102,6 +102,30 @@ def test_forgotten_words_are_aligned_again(monkeypatch):
     assert tools.texts([prose(1, 50).encode()]) == first
 
 
+def test_new_words_are_tokenized_together():
+    tools, handed = alignment.Aligner(*alignment.read_tokenizers()), []
+
+    class Watched:
+        def encode(self, texts, **options):
+            handed.append(len(texts))
+            return pieces.encode(texts, **options)
+
+    pieces, tools.b = tools.b, Watched()
+    text = prose(5, 2000)
+    tools.texts([text.encode()])
+    assert sum(handed) <= len(set(text.split())) / 10
+
+
+def test_a_word_that_is_not_restored_leaves_its_neighbours_alone():
+    tools = alignment.Aligner(*alignment.read_tokenizers())
+    whole = tools.texts([b"some plain words"])
+    tools = alignment.Aligner(*alignment.read_tokenizers())
+    tools.b_bytes[tools.b.encode("river")[0]] = b"?"
+    found = tools.texts([b"some plain words", b"the river bends", "mark▁ then end ".encode()])
+    assert [column[:1] for column in found] == whole
+    assert found[0].to_pylist()[1:] == [0, 0] and found[4].to_pylist()[1:] == ["", ""]
+
+
 def test_filter_audit_matches_running_every_order(spark):
     pick = random.Random(5)
     long = [prose(i, 260) for i in range(6)]
